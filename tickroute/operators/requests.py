@@ -23,22 +23,31 @@ from tickroute.schema import RECORD_KEY, REQUEST_COLUMNS
 GROUP_KEY = ["lane", "batch_id", "key"]
 
 
-def group_requests(bars: DataFrame, lanes: list[Lane]) -> DataFrame:
-    """Requests from ``request_bars`` rows: one row per non-empty group."""
+def group_requests(bars: DataFrame, lanes: list[Lane], with_stats: bool = False) -> DataFrame:
+    """Requests from ``request_bars`` rows: one row per non-empty group.
+
+    With ``with_stats``, also ``body_bytes`` (UTF-8 length of the body) and
+    ``max_bar_bytes`` (length of the longest bar object), the latter
+    aggregated map-side alongside the list.
+    """
     item = F.struct(*[F.col(c) for c in RECORD_KEY], F.col("bar_json"))
-    grouped = bars.groupBy(*GROUP_KEY).agg(F.collect_list(item).alias("items"))
+    aggs = [F.collect_list(item).alias("items")]
+    if with_stats:
+        aggs.append(F.max(utf8_length(F.col("bar_json"))).alias("max_bar_bytes"))
+    grouped = bars.groupBy(*GROUP_KEY).agg(*aggs)
     items = F.array_distinct(F.sort_array(F.col("items")))
-    return (
-        grouped.withColumn("items", items)
-        .select(
-            "lane",
-            "batch_id",
-            "key",
-            url_expr(lanes).alias("url"),
-            F.size("items").cast("bigint").alias("n_records"),
-            json_array(F.col("items.bar_json")).alias("body"),
-        )
+    out = grouped.withColumn("items", items).select(
+        "lane",
+        "batch_id",
+        "key",
+        url_expr(lanes).alias("url"),
+        F.size("items").cast("bigint").alias("n_records"),
+        json_array(F.col("items.bar_json")).alias("body"),
+        *(["max_bar_bytes"] if with_stats else []),
     )
+    if with_stats:
+        out = out.withColumn("body_bytes", utf8_length(F.col("body")))
+    return out
 
 
 def group_positions(bars: DataFrame, group_cols=("batch_id", "key")) -> DataFrame:

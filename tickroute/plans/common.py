@@ -51,12 +51,13 @@ def bars(spark: SparkSession, root: str, lane: str | None = None, batched: bool
     return out, lanes
 
 
-def requests(spark: SparkSession, root: str, lane: str | None = None) -> DataFrame:
+def requests(spark: SparkSession, root: str, lane: str | None = None,
+             with_stats: bool = False) -> DataFrame:
     """All requests of one or both lanes over the whole archive."""
     env, lanes = inputs(spark, root)
     if lane is not None:
         lanes = only_lane(lanes, lane)
-    return group_requests(request_bars(env, lanes), lanes)
+    return group_requests(request_bars(env, lanes), lanes, with_stats=with_stats)
 
 
 def minute_of_ms(ms_col):

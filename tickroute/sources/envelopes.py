@@ -9,6 +9,7 @@ replays push it down as an ``IN`` filter and Kafka subscribes only to it.
 from __future__ import annotations
 
 import json
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,23 @@ MAX_BROADCAST_PARTITIONS = 100_000
 
 
 def replay_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the parquet files under ``path`` as envelopes, oldest file first."""
+    """Stream the parquet files under ``path`` as envelopes, oldest file first.
+
+    ``path`` may be a folder of parquet files (new files are picked up as
+    they land) or a single file.
+    """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(_stream_path(path))
+
+
+def _stream_path(path: str) -> str:
+    """The file stream source lists folders; a single file is given as a glob
+    that matches only itself."""
+    if "://" not in path and os.path.isfile(path):
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
 
 
 def kafka_stream(
