@@ -169,3 +169,62 @@ __all__ = [
     "partition_offset_ranges",
     "unsubscribed_topic_counts",
 ]
+
+
+# Reference SQL (DuckDB dialect) over the ``envelopes`` and ``lanes`` tables,
+# stating the same results plainly; tests compare the plans above with them.
+
+DUPLICATE_ENVELOPES_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM envelopes GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM envelopes),
+l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM o)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end,
+       "offset" - prev - 1 AS missing
+FROM l WHERE "offset" - prev > 1
+"""
+
+PARTITION_OFFSET_RANGES_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", timestampType FROM envelopes)
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset,
+       count(*) AS n_records,
+       min(CASE WHEN timestampType <> -1 THEN "timestamp" END) AS min_ts,
+       max(CASE WHEN timestampType <> -1 THEN "timestamp" END) AS max_ts
+FROM d GROUP BY topic, "partition"
+"""
+
+LATE_MESSAGES_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", timestampType
+           FROM envelopes WHERE timestampType <> -1),
+p AS (SELECT *, max(epoch_ms("timestamp")) OVER (
+        PARTITION BY topic, "partition" ORDER BY "offset"
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM d)
+SELECT topic, "partition", "offset", "timestamp", timestampType,
+       prior_max - epoch_ms("timestamp") AS lateness_ms
+FROM p WHERE prior_max - epoch_ms("timestamp") > 1000
+"""
+
+INVALID_TIMESTAMPS_SQL = """
+SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM envelopes WHERE timestampType = -1
+"""
+
+PARTITION_LOAD_SKEW_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset" FROM envelopes),
+p AS (SELECT topic, "partition", count(*) AS n FROM d GROUP BY topic, "partition")
+SELECT topic, count(*) AS n_partitions, CAST(sum(n) AS BIGINT) AS n_records,
+       max(n) AS max_partition_records, max(n) / (sum(n) / count(*)) AS skew
+FROM p GROUP BY topic
+"""
+
+UNSUBSCRIBED_TOPIC_COUNTS_SQL = """
+WITH lt AS (SELECT DISTINCT unnest(topics) AS topic FROM lanes),
+d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", timestampType FROM envelopes
+      WHERE topic NOT IN (SELECT topic FROM lt))
+SELECT topic, count(*) AS n_records,
+       min(CASE WHEN timestampType <> -1 THEN "timestamp" END) AS first_ts,
+       max(CASE WHEN timestampType <> -1 THEN "timestamp" END) AS last_ts
+FROM d GROUP BY topic
+"""

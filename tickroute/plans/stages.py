@@ -226,3 +226,35 @@ def predict_endpoint(spark: SparkSession, root: str) -> DataFrame:
 def tune_endpoint(spark: SparkSession, root: str) -> DataFrame:
     """The tune URL of every routing key with an ok bar."""
     return _endpoints(spark, root, TUNE)
+
+
+# Reference SQL (DuckDB dialect) over ``envelopes`` and ``lanes`` for the
+# stages that need no text decoding; tests compare the plans with them.
+
+SOURCE_PREDICT_TOPICS_SQL = """
+SELECT DISTINCT * FROM envelopes
+WHERE topic IN (SELECT unnest(topics) FROM lanes WHERE lane = 'predict')
+"""
+
+SOURCE_TUNE_TOPICS_SQL = """
+SELECT DISTINCT * FROM envelopes
+WHERE topic IN (SELECT unnest(topics) FROM lanes WHERE lane = 'tune')
+"""
+
+
+def _bucket_sql(lane: str) -> str:
+    return f"""
+WITH iv AS (SELECT interval_ms FROM lanes WHERE lane = '{lane}'),
+d AS (SELECT DISTINCT topic, "partition", "offset", epoch_ms("timestamp") AS ms FROM envelopes
+      WHERE topic IN (SELECT unnest(topics) FROM lanes WHERE lane = '{lane}')),
+b AS (SELECT topic, "partition", "offset",
+             CAST(floor(ms / (SELECT interval_ms FROM iv)) AS BIGINT) AS batch_id FROM d)
+SELECT topic, "partition", "offset", batch_id,
+       epoch_ms(batch_id * (SELECT interval_ms FROM iv)) AS window_start,
+       epoch_ms((batch_id + 1) * (SELECT interval_ms FROM iv)) AS window_end
+FROM b
+"""
+
+
+MICRO_BATCH_BUCKETS_SQL = _bucket_sql("predict")
+TUMBLING_WINDOW_SQL = _bucket_sql("tune")

@@ -21,13 +21,14 @@ from tickroute.schema import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, RECORD_KEY
 MAX_BROADCAST_PARTITIONS = 100_000
 
 
-def replay_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def replay_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                  schema=ENVELOPE_SCHEMA) -> DataFrame:
     """Stream the parquet files under ``path`` as envelopes, oldest file first.
 
     ``path`` may be a folder of parquet files (new files are picked up as
     they land) or a single file.
     """
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(_stream_path(path))

@@ -14,6 +14,7 @@ from tickroute.catalog import read_lanes, table_path
 from tickroute.lanes import PREDICT, TUNE, lane_by_name
 from tickroute.schema import ENVELOPE_COLUMNS, RECORD_KEY, REQUEST_COLUMNS
 from tickroute.sinks.http import RecordingTransport
+from tickroute.sources.envelopes import replay_stream
 from tickroute.streaming.jobs import delivered_requests, quarantined, replay_lanes
 from tickroute.streaming.lane_job import FAIL, QUARANTINE
 from tickroute.workspace import new_run_dir
@@ -73,3 +74,46 @@ def fail_fast_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def count_by(df: DataFrame, cols) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+
+
+def archive_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Land the envelope stream into an archive with one row per broker record."""
+    from tickroute.streaming.archive import land
+
+    run = new_run_dir(spark, "archive")
+    src = replay_stream(spark, table_path(root, "envelopes"))
+    archive = land(spark, src, f"{run}/archive", f"{run}/checkpoints/archive")
+    return archive.select(*ENVELOPE_COLUMNS, "record_date")
+
+
+def outcome_counts_per_minute_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Validation outcomes per lane and minute of record time, kept by a stream."""
+    from tickroute.streaming.monitor import OutcomeMonitor
+
+    lanes = read_lanes(spark, root)
+    run = new_run_dir(spark, "outcome_monitor")
+    monitor = OutcomeMonitor(lanes, f"{run}/out")
+    src = replay_stream(spark, table_path(root, "envelopes"))
+    monitor.start(src, f"{run}/checkpoints/monitor").awaitTermination()
+    return monitor.table(spark)
+
+
+def restart_after_stop(spark: SparkSession, root: str, files_per_batch: int = 4,
+                       fail_at_epoch: int = 2) -> DataFrame:
+    """Both lanes replayed from the archive, stopped by a failed micro-batch and
+    restarted on their checkpoints; the requests delivered over both runs."""
+    from tickroute.streaming.archive import ARCHIVE_SCHEMA, land
+
+    lanes = read_lanes(spark, root)
+    run = new_run_dir(spark, "restart")
+    src = replay_stream(spark, table_path(root, "envelopes"))
+    land(spark, src, f"{run}/archive", f"{run}/checkpoints/archive")
+    kw = dict(out_dir=f"{run}/out", checkpoint_root=f"{run}/checkpoints/lanes",
+              transport=RecordingTransport(), max_files_per_trigger=files_per_batch,
+              schema=ARCHIVE_SCHEMA)
+    try:
+        replay_lanes(spark, f"{run}/archive", lanes, fail_at_epoch=fail_at_epoch, **kw)
+    except Exception:
+        pass  # the drill stops the lanes part way; the restart below resumes them
+    replay_lanes(spark, f"{run}/archive", lanes, **kw)
+    return delivered_requests(spark, f"{run}/out", lanes)
