@@ -25,7 +25,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """The envelope archive, read with the fixed envelope schema (no inference)."""
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(root, "envelopes"))
+    return spread(spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(root, "envelopes")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parquet splits only at row-group boundaries, so a small archive written
+    as one row group is read by one task; the per-record decoding and
+    parsing that follows would then run on one core.  A large archive of
+    many files is left alone.  Filters and column pruning still reach the
+    scan below the repartition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_lanes(spark: SparkSession, root: str) -> list[Lane]:

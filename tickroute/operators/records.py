@@ -124,16 +124,19 @@ def validate(envelopes: DataFrame, lanes: list[Lane]) -> DataFrame:
     return recs.withColumn("outcome", outcome_expr(lanes))
 
 
-def typed_bars(validated: DataFrame, lanes: list[Lane]) -> DataFrame:
+def typed_bars(validated: DataFrame, lanes: list[Lane], only_ok: bool = True) -> DataFrame:
     """The ok records typed into bars: ``date, quantity, open, high, low, close``.
 
     ``quantity`` is null on lanes without one.  No price or range check is
-    made: high may be below low and quantity may be negative.
+    made: high may be below low and quantity may be negative.  With
+    ``only_ok=False`` every record is kept and the bar columns are
+    meaningful only where the outcome is ok.
     """
     has_quantity = lane_case(lanes, lambda lane: lane.has_quantity)
+    if only_ok:
+        validated = validated.where(F.col("outcome") == OUTCOME_OK)
     return (
-        validated.where(F.col("outcome") == OUTCOME_OK)
-        .withColumn("date", _token(0))
+        validated.withColumn("date", _token(0))
         .withColumn("quantity", F.when(has_quantity, int32_or_null(_token(5))))
         .withColumn("open", java_double_or_null(_token(1)))
         .withColumn("high", java_double_or_null(_token(2)))

@@ -39,6 +39,8 @@ class Response:
 class HttpTransport:
     """POST over the network with ``urllib``."""
 
+    concurrent = True  # posts wait on the network, so a task keeps several in flight
+
     def post(self, url: str, body: bytes, content_type: str, timeout_s: float, row: dict) -> Response:
         req = urllib.request.Request(
             url, data=body, method="POST", headers={"Content-Type": content_type}
@@ -125,8 +127,10 @@ def deliver(
     out_schema = T.StructType(in_fields + RECEIPT_FIELDS + (WIRE_FIELDS if wire else []))
     out_arrow_names = [f.name for f in out_schema.fields]
 
+    concurrent = bool(getattr(transport, "concurrent", False))
+
     def post_all(batches):
-        pool = ThreadPoolExecutor(max_workers=max(1, int(max_in_flight)))
+        pool = ThreadPoolExecutor(max_workers=max(1, int(max_in_flight))) if concurrent else None
         try:
             for batch in batches:
                 rows = batch.to_pylist()
@@ -142,7 +146,7 @@ def deliver(
                             break
                     return resp, attempts
 
-                results = list(pool.map(send, rows))
+                results = list(pool.map(send, rows)) if pool else [send(r) for r in rows]
                 cols = {name: [r[name] for r in rows] for name in keep}
                 cols["status"] = [resp.status for resp, _ in results]
                 cols["error"] = [resp.error for resp, _ in results]
@@ -155,7 +159,8 @@ def deliver(
                     schema=_arrow_schema(out_schema),
                 )
         finally:
-            pool.shutdown(wait=True)
+            if pool:
+                pool.shutdown(wait=True)
 
     return src.mapInArrow(post_all, out_schema)
 
