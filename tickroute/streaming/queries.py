@@ -117,3 +117,21 @@ def restart_after_stop(spark: SparkSession, root: str, files_per_batch: int = 4,
         pass  # the drill stops the lanes part way; the restart below resumes them
     replay_lanes(spark, f"{run}/archive", lanes, **kw)
     return delivered_requests(spark, f"{run}/out", lanes)
+
+
+def tune_lane_event_time(spark: SparkSession, root: str, delay_ms: int = 60_000) -> DataFrame:
+    """The tune lane on event-time 4 s windows closed by a watermark; each
+    closed window's request is sent once and late records go to a side table."""
+    from tickroute.streaming.event_time import EventTimeLaneJob
+
+    lane = lane_by_name(read_lanes(spark, root), TUNE)
+    run = new_run_dir(spark, "tune_event_time")
+    job = EventTimeLaneJob(lane, f"{run}/out", f"{run}/checkpoints/tune", delay_ms,
+                           transport=RecordingTransport())
+    job.start(replay_stream(spark, table_path(root, "envelopes"))).awaitTermination()
+    try:
+        return spark.read.parquet(job.table("audit")).select(*REQUEST_COLUMNS)
+    except Exception:
+        from tickroute.schema import REQUEST_SCHEMA
+
+        return spark.createDataFrame([], REQUEST_SCHEMA)
