@@ -74,6 +74,7 @@ def test_outcomes_match_cases_and_brute_force(spark):
 
 
 def test_invalid_utf8_is_replaced_per_maximal_subpart(spark):
+    # deliberately malformed byte strings, made up for the test
     raw = [b"\xff", b"a\xe2\x82b", b"\xed\xa0\x80", b"\xf0\x9f\x98", b"x\xc3", b"\xe2\x82\xac"]
     df = spark.createDataFrame([(b,) for b in raw], "b binary")
     from tickroute.functions.text import decode_utf8
