@@ -82,13 +82,22 @@ def keyed_lines(records: DataFrame) -> DataFrame:
 
 
 def split_lines(records: DataFrame, lanes: list[Lane]) -> DataFrame:
-    """Add ``tokens`` (the line split on the lane's separator) and ``n_tokens``."""
+    """Add ``tokens`` (the line split on the lane's separator) and ``n_tokens``.
+
+    The tokens are produced by a generator (one row in, one row out), so
+    that a later filter on anything derived from them (the outcome, a price)
+    is evaluated on the computed array.  Through a plain projection the
+    optimizer would substitute the whole decode-and-split expression into
+    every reference of the pushed-down filter and split each line many times.
+    """
     seps = {lane.separator for lane in lanes}
     if len(seps) == 1:
         tokens = split_tokens(F.col("line"), seps.pop())
     else:
         tokens = lane_case(lanes, lambda lane: split_tokens(F.col("line"), lane.separator))
-    return records.withColumn("tokens", tokens).withColumn("n_tokens", F.size("tokens"))
+    return records.select("*", F.inline(F.array(F.struct(tokens.alias("tokens"))))).withColumn(
+        "n_tokens", F.size("tokens")
+    )
 
 
 def _token(i: int) -> Column:
