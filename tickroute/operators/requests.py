@@ -53,7 +53,7 @@ def group_requests(bars: DataFrame, lanes: list[Lane], with_stats: bool = False)
 def group_positions(bars: DataFrame, group_cols=("batch_id", "key")) -> DataFrame:
     """One row per distinct bar with ``pos``, its 1-based place in the group."""
     w = Window.partitionBy(*group_cols).orderBy(*RECORD_KEY)
-    return bars.dropDuplicates(RECORD_KEY).withColumn(
+    return bars.distinct().withColumn(
         "pos", F.row_number().over(w).cast("int")
     )
 

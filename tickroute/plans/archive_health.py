@@ -56,7 +56,7 @@ def _timed(col: str = "timestamp"):
 def partition_offset_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Per topic partition: offset range, distinct records and time range."""
     env = read_envelopes(spark, root)
-    recs = env.select(*RECORD_KEY, "timestamp", "timestampType").dropDuplicates(RECORD_KEY)
+    recs = env.select(*RECORD_KEY, "timestamp", "timestampType").distinct()
     return recs.groupBy("topic", "partition").agg(
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
@@ -73,7 +73,7 @@ def late_messages(spark: SparkSession, root: str, min_lateness_ms: int = 1000,
     recs = (
         env.where(F.col("timestampType") != NO_TIMESTAMP)
         .select(*RECORD_KEY, "timestamp", "timestampType")
-        .dropDuplicates(RECORD_KEY)
+        .distinct()
         .withColumn("ts_ms", epoch_ms(F.col("timestamp")))
     )
     prior = prior_aggregate(
@@ -93,7 +93,7 @@ def invalid_timestamps(spark: SparkSession, root: str) -> DataFrame:
     return (
         env.where(F.col("timestampType") == NO_TIMESTAMP)
         .select(*RECORD_KEY, "timestamp")
-        .dropDuplicates(RECORD_KEY)
+        .distinct()
     )
 
 
@@ -105,7 +105,7 @@ def invalid_utf8_messages(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(~is_wellformed_utf8(F.col("key")), F.lit(False)).alias("bad_key_bytes"),
         F.coalesce(~is_wellformed_utf8(F.col("value")), F.lit(False)).alias("bad_value_bytes"),
     )
-    return flags.where(F.col("bad_key_bytes") | F.col("bad_value_bytes")).dropDuplicates(RECORD_KEY)
+    return flags.where(F.col("bad_key_bytes") | F.col("bad_value_bytes")).distinct()
 
 
 def partition_load_skew(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +134,7 @@ def unsubscribed_topic_counts(spark: SparkSession, root: str) -> DataFrame:
     """Records on topics that no lane reads."""
     env, lanes = inputs(spark, root)
     other = env.where(~F.col("topic").isin(all_topics(lanes)))
-    recs = other.select(*RECORD_KEY, "timestamp", "timestampType").dropDuplicates(RECORD_KEY)
+    recs = other.select(*RECORD_KEY, "timestamp", "timestampType").distinct()
     return recs.groupBy("topic").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.min(_timed()).alias("first_ts"),
@@ -155,7 +155,7 @@ def long_values(spark: SparkSession, root: str, limit_bytes: int = 1024) -> Data
         F.lit(None).cast("string").alias("lane"),
         F.lit(None).cast("string").alias("outcome"),
     )
-    return lane_rows.unionByName(other_rows).dropDuplicates(RECORD_KEY)
+    return lane_rows.unionByName(other_rows).distinct()
 
 
 __all__ = [

@@ -39,7 +39,7 @@ def distinct_outcomes(spark: SparkSession, root: str, lane: str | None = None, e
     shuffle carries only these narrow columns.
     """
     recs, _ = lane_records(spark, root, lane)
-    return recs.select("lane", *RECORD_KEY, "outcome", *extra).dropDuplicates(RECORD_KEY)
+    return recs.select("lane", *RECORD_KEY, "outcome", *extra).distinct()
 
 
 def bars(spark: SparkSession, root: str, lane: str | None = None, batched: bool = True):

@@ -26,7 +26,7 @@ def lane_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     recs, _ = lane_records(spark, root)
     return (
         recs.select("lane", *RECORD_KEY, "outcome")
-        .dropDuplicates(RECORD_KEY)
+        .distinct()
         .groupBy("lane", "outcome")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -38,7 +38,7 @@ def reject_reasons_by_topic_hour(spark: SparkSession, root: str) -> DataFrame:
     bad = recs.where(~F.col("outcome").isin(OUTCOME_OK, OUTCOME_DROPPED))
     return (
         bad.select(*RECORD_KEY, "timestamp", F.col("outcome").alias("reason"))
-        .dropDuplicates(RECORD_KEY)
+        .distinct()
         .withColumn("hour", F.timestamp_millis(truncate_ms(epoch_ms(F.col("timestamp")), HOUR_MS)))
         .groupBy("topic", "hour", "reason")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -51,7 +51,7 @@ def key_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     spelled = (
         recs.where(F.col("key").isNotNull())
         .select(*RECORD_KEY, "key", F.col("key_text").alias("spelling"))
-        .dropDuplicates(RECORD_KEY)
+        .distinct()
         .groupBy("key", "spelling")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -68,7 +68,7 @@ def _ok_bars(spark: SparkSession, root: str, cols, lane: str | None = None, batc
     bars = typed_bars(recs, lanes)
     if batched:
         bars = with_batch(bars, lanes)
-    return bars.select("lane", *RECORD_KEY, *cols).dropDuplicates(RECORD_KEY), lanes
+    return bars.select("lane", *RECORD_KEY, *cols).distinct(), lanes
 
 
 def lane_key_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +121,7 @@ def stale_keys(spark: SparkSession, root: str, max_gap_ms: int = 900_000,
     bars = typed_bars(recs, lanes).where(F.col("timestampType") != NO_TIMESTAMP)
     timed = (
         bars.select("lane", *RECORD_KEY, "key", "timestamp")
-        .dropDuplicates(RECORD_KEY)
+        .distinct()
         .withColumn("ts_ms", epoch_ms(F.col("timestamp")))
     )
     prior = prior_aggregate(timed, ["lane", "key"], "ts_ms", "ts_ms", "prev_ms", bucket_ms)
@@ -160,7 +160,7 @@ def peak_input_rate(spark: SparkSession, root: str) -> DataFrame:
     per_batch = (
         with_batch(recs, lanes)
         .select("lane", *RECORD_KEY, "batch_id")
-        .dropDuplicates(RECORD_KEY)
+        .distinct()
         .groupBy("lane", "batch_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("minute", _batch_minute(lanes))

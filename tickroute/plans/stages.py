@@ -70,7 +70,7 @@ def source_start_position(spark: SparkSession, root: str, start_at: str = RESTAR
     return (
         start_from_offsets(lane_env, starts)
         .select("lane", *RECORD_KEY)
-        .dropDuplicates(RECORD_KEY)
+        .distinct()
     )
 
 
@@ -79,7 +79,7 @@ def source_start_position(spark: SparkSession, root: str, start_at: str = RESTAR
 
 def _distinct_lane_records(spark: SparkSession, root: str, cols, lane: str | None = None) -> DataFrame:
     recs, _ = lane_records(spark, root, lane)
-    return recs.select(*cols).dropDuplicates(RECORD_KEY)
+    return recs.select(*cols).distinct()
 
 
 def keyed_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +111,7 @@ def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
     bad = recs.where(~F.col("outcome").isin(OUTCOME_OK, OUTCOME_DROPPED))
     return (
         bad.select(*ENVELOPE_COLUMNS, "lane", F.col("outcome").alias("reason"))
-        .dropDuplicates(RECORD_KEY)
+        .distinct()
     )
 
 
@@ -121,7 +121,7 @@ def _parse(spark: SparkSession, root: str, lane: str) -> DataFrame:
     if lane == TUNE:
         cols.append("quantity")
     cols += ["open", "high", "low", "close"]
-    return b.select(*cols).dropDuplicates(RECORD_KEY)
+    return b.select(*cols).distinct()
 
 
 def parse_predict_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -144,7 +144,7 @@ def _buckets(spark: SparkSession, root: str, lane: str) -> DataFrame:
 
     b = recs.select(*RECORD_KEY, batch_id(F.col("timestamp"), cfg.interval_ms).alias("batch_id"))
     start = batch_start_ms(F.col("batch_id"), cfg.interval_ms)
-    return b.dropDuplicates(RECORD_KEY).select(
+    return b.distinct().select(
         *RECORD_KEY,
         "batch_id",
         F.timestamp_millis(start).alias("window_start"),
@@ -199,7 +199,7 @@ def tune_payload_json(spark: SparkSession, root: str) -> DataFrame:
 
 def _quoted(spark: SparkSession, root: str, lane: str) -> DataFrame:
     b, lanes = bars(spark, root, lane, batched=False)
-    return with_quoted_json(b, lanes).select(*RECORD_KEY, "json").dropDuplicates(RECORD_KEY)
+    return with_quoted_json(b, lanes).select(*RECORD_KEY, "json").distinct()
 
 
 def predict_bar_quoted_json(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,10 @@ ENVELOPE_SCHEMA = T.StructType(
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
 
-# Identity of one broker record; rows that share it are copies.
+# Identity of one broker record.  Rows that share it are copies, identical in
+# every column, so any projection of record-derived columns is reduced to one
+# row per record with a plain ``distinct()``: a hash aggregate on the row,
+# where ``dropDuplicates`` on the key would sort to pick a first value.
 RECORD_KEY = ["topic", "partition", "offset"]
 
 REQUEST_COLUMNS = ["lane", "batch_id", "key", "url", "n_records", "body"]

@@ -104,8 +104,9 @@ def require_timestamps(envelopes: DataFrame) -> DataFrame:
 
 
 def distinct_records(envelopes: DataFrame) -> DataFrame:
-    """One row per broker record: copies share topic, partition and offset."""
-    return envelopes.dropDuplicates(RECORD_KEY)
+    """One row per broker record: copies share topic, partition and offset
+    and are identical in every column."""
+    return envelopes.distinct()
 
 
 def decode_messages(envelopes: DataFrame) -> DataFrame:

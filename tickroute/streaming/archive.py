@@ -35,7 +35,7 @@ def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame | None:
 
 def merge_into_archive(batch: DataFrame, archive_dir: str) -> None:
     spark = batch.sparkSession
-    recs = batch.select(*ENVELOPE_COLUMNS).dropDuplicates(RECORD_KEY).withColumn(
+    recs = batch.select(*ENVELOPE_COLUMNS).distinct().withColumn(
         "record_date", record_date(F.col("timestamp"))
     ).persist()
     try:

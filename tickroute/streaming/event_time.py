@@ -69,7 +69,7 @@ class EventTimeLaneJob:
         try:
             bad = checked.where(~F.col("outcome").isin(OUTCOME_OK, OUTCOME_DROPPED))
             rejects = bad.select(*ENVELOPE_COLUMNS, "lane", F.col("outcome").alias("reason"))
-            _write_epoch(rejects.dropDuplicates(RECORD_KEY), self.table("rejects"), epoch_id)
+            _write_epoch(rejects.distinct(), self.table("rejects"), epoch_id)
 
             wm_before = self._watermark(spark, epoch_id)
             top = checked.where(F.col("timestampType") != -1).agg(F.max(epoch_ms(F.col("timestamp")))).first()[0]

@@ -45,7 +45,7 @@ class OutcomeMonitor:
             .select("lane", *RECORD_KEY, "outcome",
                     truncate_ms(ms, MINUTE_MS).alias("minute_ms"),
                     truncate_ms(ms, HOUR_MS).alias("hour_ms"))
-            .dropDuplicates(RECORD_KEY)
+            .distinct()
             .persist()
         )
         try:

@@ -63,7 +63,7 @@ def quarantine_rejects_stream(spark: SparkSession, root: str) -> DataFrame:
     """The rejects tables the lane jobs wrote: malformed records with lane and reason."""
     run, lanes = _run(spark, root, [PREDICT, TUNE], job="quarantine")
     rej = quarantined(spark, f"{run}/out", lanes)
-    return rej.select(*ENVELOPE_COLUMNS, "lane", "reason").dropDuplicates(RECORD_KEY)
+    return rej.select(*ENVELOPE_COLUMNS, "lane", "reason").distinct()
 
 
 def fail_fast_validation(spark: SparkSession, root: str) -> DataFrame:
