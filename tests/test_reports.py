@@ -74,6 +74,8 @@ def case(request, data_dir):
 
 
 def _norm(v):
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 9)
     if isinstance(v, (list, tuple)):
@@ -325,9 +327,10 @@ def test_request_reports(spark, case):
 def test_side_outputs_and_backfills(spark, case):
     root, m = case
     bad = [r for r in m.lane_recs() if r["outcome"] not in ("ok", "dropped")]
-    exp = [(r["topic"], r["partition"], r["offset"], r["lane"], r["outcome"]) for r in bad]
-    same(streaming.quarantine_rejects_stream(spark, root).select("topic", "partition", "offset", "lane", "reason"), exp)
-    same(stages.quarantine_rejects(spark, root).select("topic", "partition", "offset", "lane", "reason"), exp)
+    exp = [(r["key"], r["value"], r["topic"], r["partition"], r["offset"], _ts(r["ms"]), r["tt"], r["lane"], r["outcome"])
+           for r in bad]
+    same(streaming.quarantine_rejects_stream(spark, root), exp)
+    same(stages.quarantine_rejects(spark, root), exp)
     sink = delivery.http_sink_tune(spark, root)
     same(sink, [(b, k, "POST", url, "application/json", body)
                 for (ln, b, k), (url, _, body) in m.requests.items() if ln == "tune"])

@@ -34,7 +34,7 @@ from tickroute.functions.text import (
 )
 from tickroute.functions.timebucket import batch_id as batch_of
 from tickroute.lanes import Lane
-from tickroute.schema import OUTCOME_DROPPED, OUTCOME_OK, RECORD_KEY
+from tickroute.schema import ENVELOPE_COLUMNS, OUTCOME_DROPPED, OUTCOME_OK, RECORD_KEY
 
 
 def all_topics(lanes: list[Lane]) -> list[str]:
@@ -72,15 +72,25 @@ def assign_lanes(envelopes: DataFrame, lanes: list[Lane]) -> DataFrame:
 
 
 def keyed_lines(records: DataFrame) -> DataFrame:
-    """Add ``key_text``, ``value_text``, the integer ``key`` and the ``line``."""
+    """Add ``key_text``, ``value_text``, the integer ``key`` and the ``line``.
+
+    The envelope's raw key bytes stay available as ``key_bytes``
+    (see :func:`envelope_of`).
+    """
     return (
-        records.withColumn("key_text", decode_utf8(F.col("key")))
+        records.withColumn("key_bytes", F.col("key"))
+        .withColumn("key_text", decode_utf8(F.col("key")))
         .withColumn("value_text", decode_utf8(F.col("value")))
         .withColumn("key", int32_or_null(F.col("key_text")))
         .withColumn("line", F.col("value_text"))
     )
 
 
+def envelope_of(validated: DataFrame) -> list[Column]:
+    """The unchanged envelope columns of validated records (raw key bytes as ``key``)."""
+    return [F.col("key_bytes").alias("key")] + [F.col(c) for c in ENVELOPE_COLUMNS if c != "key"]
+
+
 def split_lines(records: DataFrame, lanes: list[Lane]) -> DataFrame:
     """Add ``tokens`` (the line split on the lane's separator) and ``n_tokens``.
 

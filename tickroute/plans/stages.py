@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickroute.functions.timebucket import batch_start_ms
 from tickroute.lanes import PREDICT, TUNE
-from tickroute.operators.records import assign_lanes, url_expr, with_quoted_json
+from tickroute.operators.records import assign_lanes, envelope_of, url_expr, with_quoted_json
 from tickroute.operators.requests import group_positions, group_requests
 from tickroute.plans.common import bars, inputs, lane_records, only_lane
 from tickroute.schema import ENVELOPE_COLUMNS, OUTCOME_DROPPED, OUTCOME_OK, RECORD_KEY
@@ -110,7 +110,7 @@ def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
     recs, _ = lane_records(spark, root)
     bad = recs.where(~F.col("outcome").isin(OUTCOME_OK, OUTCOME_DROPPED))
     return (
-        bad.select(*ENVELOPE_COLUMNS, "lane", F.col("outcome").alias("reason"))
+        bad.select(*envelope_of(bad), "lane", F.col("outcome").alias("reason"))
         .distinct()
     )
 

@@ -32,9 +32,9 @@ from pyspark.sql.utils import AnalysisException
 from tickroute.catalog import spread
 from tickroute.functions.timebucket import HOUR_MS, batch_start_ms, epoch_ms, truncate_ms
 from tickroute.lanes import Lane
-from tickroute.operators.records import validate
+from tickroute.operators.records import envelope_of, validate
 from tickroute.operators.requests import group_requests
-from tickroute.schema import ENVELOPE_COLUMNS, OUTCOME_DROPPED, OUTCOME_OK, RECORD_KEY, REQUEST_COLUMNS
+from tickroute.schema import OUTCOME_DROPPED, OUTCOME_OK, RECORD_KEY, REQUEST_COLUMNS
 from tickroute.sinks.http import deliver
 from tickroute.sources.envelopes import require_timestamps, select_topics
 from tickroute.streaming.lane_job import _write_epoch, request_bars_from_checked
@@ -68,7 +68,7 @@ class EventTimeLaneJob:
         checked = validate(require_timestamps(select_topics(spread(batch), self.lane.topics)), lanes).persist()
         try:
             bad = checked.where(~F.col("outcome").isin(OUTCOME_OK, OUTCOME_DROPPED))
-            rejects = bad.select(*ENVELOPE_COLUMNS, "lane", F.col("outcome").alias("reason"))
+            rejects = bad.select(*envelope_of(bad), "lane", F.col("outcome").alias("reason"))
             _write_epoch(rejects.distinct(), self.table("rejects"), epoch_id)
 
             wm_before = self._watermark(spark, epoch_id)
@@ -81,7 +81,7 @@ class EventTimeLaneJob:
             ).withColumn("hour_ms", truncate_ms(batch_start_ms(F.col("batch_id"), iv), HOUR_MS))
             is_late = F.col("window_end_ms") <= F.lit(wm_before)
             late = checked.join(bars.where(is_late).select(*RECORD_KEY), RECORD_KEY, "left_semi")
-            _write_epoch(late.select(*ENVELOPE_COLUMNS, "lane"), self.table("late"), epoch_id)
+            _write_epoch(late.select(*envelope_of(late), "lane"), self.table("late"), epoch_id)
             on_time = bars.where(~is_late)
             if on_time.take(1):
                 _write_epoch(on_time, self.table("bars"), epoch_id, partition_cols=["hour_ms"])
