@@ -51,3 +51,14 @@ def test_replay_run_delivers_both_lanes(spark, data_dir):
     from tickroute.plans.common import requests
 
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, requests(spark, root).collect()))
+
+
+def test_session_settings_respect_the_cluster(spark):
+    from tickroute.session import recommended_conf, tune_session
+
+    conf = recommended_conf(8)
+    assert conf["spark.sql.session.timeZone"] == "UTC" and conf["spark.sql.shuffle.partitions"] == "24"
+    configured = dict(spark.sparkContext.getConf().getAll())
+    applied = tune_session(spark, 8)
+    assert not set(applied) & set(configured)
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
