@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,11 +136,22 @@ def start_from_offsets(envelopes: DataFrame, start_offsets: DataFrame) -> DataFr
     )
 
 
+def utc_ms(instant) -> int:
+    """Epoch milliseconds of an instant given as ISO text (UTC unless it says
+    otherwise), a datetime, or a number of milliseconds."""
+    if isinstance(instant, (int, float)):
+        return int(instant)
+    dt = instant if isinstance(instant, datetime) else datetime.fromisoformat(str(instant))
+    if dt.tzinfo is None:
+        dt = dt.replace(tzinfo=timezone.utc)
+    return int(dt.timestamp() * 1000)
+
+
 def first_offsets_at_or_after(envelopes: DataFrame, instant) -> DataFrame:
     """Per topic partition, the smallest offset whose record time is at or after
     ``instant``: the positions a restart at that instant begins from."""
     return (
-        envelopes.where(F.col("timestamp") >= F.lit(instant).cast("timestamp"))
+        envelopes.where(F.unix_millis(F.col("timestamp")) >= F.lit(utc_ms(instant)))
         .groupBy("topic", "partition")
         .agg(F.min("offset").alias("start_offset"))
     )
