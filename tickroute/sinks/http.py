@@ -125,15 +125,17 @@ def deliver(
     in_fields = [f for f in src.schema.fields if f.name in keep]
     wire = bool(getattr(transport, "records_wire", False))
     out_schema = T.StructType(in_fields + RECEIPT_FIELDS + (WIRE_FIELDS if wire else []))
-    out_arrow_names = [f.name for f in out_schema.fields]
 
     concurrent = bool(getattr(transport, "concurrent", False))
+    row_cols = ["url", "body"] + [c for c in needed if c not in keep]
+    arrow_schema = _arrow_schema(out_schema)
 
     def post_all(batches):
         pool = ThreadPoolExecutor(max_workers=max(1, int(max_in_flight))) if concurrent else None
         try:
             for batch in batches:
-                rows = batch.to_pylist()
+                cols = {c: batch.column(c).to_pylist() for c in row_cols}
+                rows = [dict(zip(row_cols, vals)) for vals in zip(*(cols[c] for c in row_cols))]
 
                 def send(row):
                     body = (row["body"] or "").encode("utf-8")
@@ -147,17 +149,18 @@ def deliver(
                     return resp, attempts
 
                 results = list(pool.map(send, rows)) if pool else [send(r) for r in rows]
-                cols = {name: [r[name] for r in rows] for name in keep}
-                cols["status"] = [resp.status for resp, _ in results]
-                cols["error"] = [resp.error for resp, _ in results]
-                cols["attempts"] = [n for _, n in results]
+                # request columns pass through as Arrow arrays; only receipts are built here
+                arrays = [batch.column(name) for name in keep]
+                arrays += [
+                    pa.array([resp.status for resp, _ in results], pa.int32()),
+                    pa.array([resp.error for resp, _ in results], pa.string()),
+                    pa.array([n for _, n in results], pa.int32()),
+                ]
                 if wire:
-                    cols["method"] = ["POST"] * len(rows)
-                    cols["content_type"] = [CONTENT_TYPE] * len(rows)
-                yield pa.RecordBatch.from_pydict(
-                    {n: cols[n] for n in out_arrow_names},
-                    schema=_arrow_schema(out_schema),
-                )
+                    arrays += [pa.array(["POST"] * len(rows), pa.string()),
+                               pa.array([CONTENT_TYPE] * len(rows), pa.string())]
+                arrays = [a.cast(f.type) if a.type != f.type else a for a, f in zip(arrays, arrow_schema)]
+                yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
         finally:
             if pool:
                 pool.shutdown(wait=True)
