@@ -12,11 +12,12 @@ separate de-duplication shuffle.  The partial ``collect_list`` runs map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickroute.functions.payload import json_array, utf8_length
 from tickroute.lanes import Lane
+from tickroute.operators.ordered import number_in_record_order
 from tickroute.operators.records import url_expr
 from tickroute.schema import RECORD_KEY, REQUEST_COLUMNS
 
@@ -52,10 +53,7 @@ def group_requests(bars: DataFrame, lanes: list[Lane], with_stats: bool = False)
 
 def group_positions(bars: DataFrame, group_cols=("batch_id", "key")) -> DataFrame:
     """One row per distinct bar with ``pos``, its 1-based place in the group."""
-    w = Window.partitionBy(*group_cols).orderBy(*RECORD_KEY)
-    return bars.distinct().withColumn(
-        "pos", F.row_number().over(w).cast("int")
-    )
+    return number_in_record_order(bars.distinct(), list(group_cols), "pos")
 
 
 def request_sizes(requests: DataFrame) -> DataFrame:
