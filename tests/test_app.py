@@ -62,3 +62,18 @@ def test_session_settings_respect_the_cluster(spark):
     applied = tune_session(spark, 8)
     assert not set(applied) & set(configured)
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+
+
+def test_lane_settings_are_checked(spark):
+    from tickroute.lanes import Lane, lanes_from_table
+
+    rows = [("predict", ["a", "b"], "p-", 5000, "/predict", 1000, 5, " "),
+            ("tune", ["b_tune"], "t-", 5000, "/tune", 4000, 6, " ")]
+    schema = "lane string, topics array<string>, host_prefix string, port int, path string, interval_ms bigint, n_fields int, separator string"
+    lanes = lanes_from_table(spark.createDataFrame(rows, schema))
+    assert [lane.name for lane in lanes] == ["predict", "tune"] and lanes[1].has_quantity
+    clash = rows + [("audit", ["a"], "x-", 5000, "/x", 1000, 5, " ")]
+    with pytest.raises(ValueError):
+        lanes_from_table(spark.createDataFrame(clash, schema))
+    with pytest.raises(ValueError):
+        Lane("bad", ("a",), "p-", n_fields=7)

@@ -7,7 +7,6 @@ its result from the envelope archive and the lane settings found there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickroute.catalog import read_envelopes, read_lanes
 from tickroute.lanes import Lane, lane_by_name
@@ -58,15 +57,3 @@ def requests(spark: SparkSession, root: str, lane: str | None = None,
     if lane is not None:
         lanes = only_lane(lanes, lane)
     return group_requests(request_bars(env, lanes), lanes, with_stats=with_stats)
-
-
-def minute_of_ms(ms_col):
-    from tickroute.functions.timebucket import MINUTE_MS, truncate_ms
-
-    return F.timestamp_millis(truncate_ms(ms_col, MINUTE_MS))
-
-
-def hour_of_ms(ms_col):
-    from tickroute.functions.timebucket import HOUR_MS, truncate_ms
-
-    return F.timestamp_millis(truncate_ms(ms_col, HOUR_MS))

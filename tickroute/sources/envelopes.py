@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickroute.functions.text import decode_utf8
-from tickroute.schema import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, RECORD_KEY
+from tickroute.schema import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 
 # Largest start-offset map (one row per topic partition) that is broadcast.
 MAX_BROADCAST_PARTITIONS = 100_000

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickroute.catalog import read_lanes, table_path
 from tickroute.lanes import PREDICT, TUNE, lane_by_name
-from tickroute.schema import ENVELOPE_COLUMNS, RECORD_KEY, REQUEST_COLUMNS
+from tickroute.schema import ENVELOPE_COLUMNS, REQUEST_COLUMNS
 from tickroute.sinks.http import RecordingTransport
 from tickroute.sources.envelopes import replay_stream
 from tickroute.streaming.jobs import delivered_requests, quarantined, replay_lanes
