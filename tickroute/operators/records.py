@@ -98,7 +98,7 @@ def split_lines(records: DataFrame, lanes: list[Lane]) -> DataFrame:
     that a later filter on anything derived from them (the outcome, a price)
     is evaluated on the computed array.  Through a plain projection the
     optimizer would substitute the whole decode-and-split expression into
-    every reference of the pushed-down filter and split each line many times.
+    every use in the pushed-down filter and split each line many times.
     """
     seps = {lane.separator for lane in lanes}
     if len(seps) == 1:

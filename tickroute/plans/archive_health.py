@@ -171,7 +171,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB dialect) over the ``envelopes`` and ``lanes`` tables,
+# Equivalent SQL (DuckDB dialect) over the ``envelopes`` and ``lanes`` tables,
 # stating the same results plainly; tests compare the plans above with them.
 
 DUPLICATE_ENVELOPES_SQL = """

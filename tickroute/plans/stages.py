@@ -228,7 +228,7 @@ def tune_endpoint(spark: SparkSession, root: str) -> DataFrame:
     return _endpoints(spark, root, TUNE)
 
 
-# Reference SQL (DuckDB dialect) over ``envelopes`` and ``lanes`` for the
+# Equivalent SQL (DuckDB dialect) over ``envelopes`` and ``lanes`` for the
 # stages that need no text decoding; tests compare the plans with them.
 
 SOURCE_PREDICT_TOPICS_SQL = """
