@@ -202,10 +202,10 @@ def approx_heavy_keys_per_hour(spark: SparkSession, root: str, min_share: float
     start = batch_start_ms(F.col("batch_id"), lane_case(lanes, lambda lane: F.lit(lane.interval_ms).cast("bigint")))
     hourly = bars.withColumn("hour", F.timestamp_millis(truncate_ms(start, HOUR_MS)))
     per_key = hourly.groupBy("lane", "hour", "key").agg(F.count(F.lit(1)).alias("n"))
-    totals = per_key.groupBy("lane", "hour").agg(F.sum("n").alias("total"))
+    # one row per key active in the hour: the hour's total is a window sum
+    total = F.sum("n").over(Window.partitionBy("lane", "hour"))
     return (
-        per_key.join(totals, ["lane", "hour"])
-        .withColumn("est_share", F.col("n") / F.col("total"))
+        per_key.withColumn("est_share", F.col("n") / total)
         .where(F.col("est_share") >= min_share)
         .select("lane", "hour", "key", "est_share")
     )
