@@ -8,7 +8,6 @@ a recording endpoint, and returns the tables the run wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickroute.catalog import read_lanes, table_path
 from tickroute.lanes import PREDICT, TUNE, lane_by_name
@@ -72,10 +71,6 @@ def fail_fast_validation(spark: SparkSession, root: str) -> DataFrame:
     return delivered_requests(spark, f"{run}/out", lanes)
 
 
-def count_by(df: DataFrame, cols) -> DataFrame:
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-
-
 def archive_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """Land the envelope stream into an archive with one row per broker record."""
     from tickroute.streaming.archive import land
