@@ -18,7 +18,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from tickroute.plans import archive_health, backfill, capacity, delivery, monitoring, stages
-from tickroute.plans.common import requests
 from tickroute.streaming import queries as streaming
 
 MINUTE, HOUR = 60_000, 3_600_000
