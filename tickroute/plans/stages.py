@@ -258,3 +258,14 @@ FROM b
 
 MICRO_BATCH_BUCKETS_SQL = _bucket_sql("predict")
 TUMBLING_WINDOW_SQL = _bucket_sql("tune")
+
+SOURCE_START_POSITION_SQL = """
+WITH lt AS (SELECT lane, unnest(topics) AS topic FROM lanes),
+d AS (SELECT DISTINCT lt.lane, e.topic, e."partition", e."offset", e."timestamp"
+      FROM envelopes e JOIN lt ON e.topic = lt.topic),
+s AS (SELECT topic, "partition", min("offset") AS start_offset FROM d
+      WHERE "timestamp" >= TIMESTAMPTZ '2026-03-02 10:00:00+00' GROUP BY topic, "partition")
+SELECT d.lane, d.topic, d."partition", d."offset"
+FROM d JOIN s ON d.topic = s.topic AND d."partition" = s."partition"
+WHERE d."offset" >= s.start_offset
+"""
