@@ -97,8 +97,10 @@ class EventTimeLaneJob:
                 & (F.col("hour_ms") >= F.lit(lo_hour)) & (F.col("hour_ms") <= F.lit(wm_after))
                 & (F.col("window_end_ms") > F.lit(wm_before)) & (F.col("window_end_ms") <= F.lit(wm_after))
             ).withColumn("lane", F.lit(self.lane.name))
-            reqs = group_requests(closing, lanes).select(*REQUEST_COLUMNS)
-            _write_epoch(reqs, self.table("audit"), epoch_id)
+            reqs = group_requests(closing, lanes).select(*REQUEST_COLUMNS).withColumn(
+                "hour_ms", truncate_ms(batch_start_ms(F.col("batch_id"), iv), HOUR_MS)
+            )
+            _write_epoch(reqs, self.table("audit"), epoch_id, partition_cols=["hour_ms"])
             if self.transport is not None:
                 sent = spark.read.parquet(self.table("audit")).where(F.col("epoch") == epoch_id)
                 receipts = deliver(sent.select(*REQUEST_COLUMNS), self.transport)
