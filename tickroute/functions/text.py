@@ -22,8 +22,8 @@ INT_LITERAL_RE = r"\A[+-]?[0-9]+\z"
 # exponent, the last two with an optional f/F/d/D suffix.
 JAVA_DOUBLE_RE = (
     r"\A[\x00-\x20]*[+-]?(?:NaN|Infinity"
-    r"|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?"
-    r"|0[xX](?:[0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?"
+    r"|(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]+)?[fFdD]?"
+    r"|0[xX](?:[0-9a-fA-F]++(?:\.[0-9a-fA-F]*+)?|\.[0-9a-fA-F]++)[pP][+-]?[0-9]+[fFdD]?"
     r")[\x00-\x20]*\z"
 )
 

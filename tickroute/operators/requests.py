@@ -36,8 +36,10 @@ def group_requests(bars: DataFrame, lanes: list[Lane], with_stats: bool = False)
     if with_stats:
         aggs.append(F.max(utf8_length(F.col("bar_json"))).alias("max_bar_bytes"))
     grouped = bars.groupBy(*GROUP_KEY).agg(*aggs)
-    items = F.array_distinct(F.sort_array(F.col("items")))
-    out = grouped.withColumn("items", items).select(
+    ordered = grouped.withColumn("items", F.sort_array("items"))
+    # copies are neighbours now, so one comparison each finds them
+    first = F.filter("items", lambda x, i: (i == 0) | (x != F.get("items", i - 1)))
+    out = ordered.withColumn("items", first).select(
         "lane",
         "batch_id",
         "key",

@@ -45,6 +45,11 @@ RECEIPT_SCHEMA = T.StructType(
     ]
 )
 
+# A malformed record: the broker's envelope, the lane it was for and why it was refused.
+REJECT_SCHEMA = T.StructType(
+    ENVELOPE_SCHEMA.fields + [T.StructField("lane", T.StringType()), T.StructField("reason", T.StringType())]
+)
+
 # Validation outcomes, in the order the checks run.
 OUTCOME_OK = "ok"
 OUTCOME_DROPPED = "dropped"

@@ -14,7 +14,7 @@ swap the network for a recorder or a scripted endpoint.
 
 from __future__ import annotations
 
-import socket
+import http.client
 import urllib.error
 import urllib.request
 from concurrent.futures import ThreadPoolExecutor
@@ -36,8 +36,15 @@ class Response:
     error: str | None
 
 
+class _NoRedirect(urllib.request.HTTPRedirectHandler):
+    """A redirect is an answer like any other: following it would drop the body."""
+
+    def redirect_request(self, *args, **kwargs):
+        return None
+
+
 class HttpTransport:
-    """POST over the network with ``urllib``."""
+    """POST over the network with ``urllib``; every fault of a host gives a failed receipt."""
 
     concurrent = True  # posts wait on the network, so a task keeps several in flight
 
@@ -46,12 +53,12 @@ class HttpTransport:
             url, data=body, method="POST", headers={"Content-Type": content_type}
         )
         try:
-            with urllib.request.urlopen(req, timeout=timeout_s) as resp:
+            with urllib.request.build_opener(_NoRedirect).open(req, timeout=timeout_s) as resp:
                 resp.read()
                 status = int(resp.status)
         except urllib.error.HTTPError as e:
             return Response(int(e.code), f"HTTP {e.code}")
-        except (urllib.error.URLError, socket.timeout, TimeoutError, OSError) as e:
+        except (OSError, http.client.HTTPException) as e:
             return Response(None, f"{NO_ANSWER}: {e}")
         return Response(status, None if status == 200 else f"HTTP {status}")
 

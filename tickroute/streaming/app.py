@@ -100,7 +100,7 @@ def run(spark: SparkSession, s: Settings) -> str:
             for lane in s.lanes
         }
     trigger = {"processingTime": f"{s.trigger_seconds} seconds"} if s.trigger_seconds else None
-    run_lanes(spark, sources, jobs, trigger)
+    run_lanes(spark, sources, jobs, trigger, live=not s.replay)
     return out_dir
 
 

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tickroute.functions.timebucket import epoch_ms, floor_div
 from tickroute.schema import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, RECORD_KEY
+from tickroute.workspace import read_written
 
 ARCHIVE_SCHEMA = T.StructType(ENVELOPE_SCHEMA.fields + [T.StructField("record_date", T.DateType())])
 DAY_MS = 86_400_000
@@ -27,10 +27,7 @@ def record_date(ts: F.Column) -> F.Column:
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_dir)
-    except AnalysisException:
-        return None
+    return read_written(spark, archive_dir, ARCHIVE_SCHEMA)
 
 
 def merge_into_archive(batch: DataFrame, archive_dir: str) -> None:

@@ -27,9 +27,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from tickroute.catalog import spread
 from tickroute.functions.timebucket import HOUR_MS, batch_start_ms, epoch_ms, truncate_ms
 from tickroute.lanes import Lane
 from tickroute.operators.records import envelope_of, validate
@@ -38,6 +36,7 @@ from tickroute.schema import OUTCOME_DROPPED, OUTCOME_OK, RECORD_KEY, REQUEST_CO
 from tickroute.sinks.http import deliver
 from tickroute.sources.envelopes import require_timestamps, select_topics
 from tickroute.streaming.lane_job import _write_epoch, request_bars_from_checked
+from tickroute.workspace import read_written
 
 NO_WATERMARK = -(2**62)
 
@@ -54,18 +53,17 @@ class EventTimeLaneJob:
         return f"{self.out_dir}/{name}/lane={self.lane.name}"
 
     def _watermark(self, spark, before_epoch: int) -> int:
-        try:
-            maxes = spark.read.parquet(self.table("max_time")).where(F.col("epoch") < before_epoch)
-        except AnalysisException:
+        maxes = read_written(spark, self.table("max_time"))
+        if maxes is None:
             return NO_WATERMARK
-        top = maxes.agg(F.max("max_ms")).first()[0]
+        top = maxes.where(F.col("epoch") < before_epoch).agg(F.max("max_ms")).first()[0]
         return NO_WATERMARK if top is None else int(top) - self.delay_ms
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         lanes = [self.lane]
         iv = self.lane.interval_ms
-        checked = validate(require_timestamps(select_topics(spread(batch), self.lane.topics)), lanes).persist()
+        checked = validate(require_timestamps(select_topics(batch, self.lane.topics)), lanes).persist()
         try:
             bad = checked.where(~F.col("outcome").isin(OUTCOME_OK, OUTCOME_DROPPED))
             rejects = bad.select(*envelope_of(bad), "lane", F.col("outcome").alias("reason"))
@@ -85,29 +83,39 @@ class EventTimeLaneJob:
             on_time = bars.where(~is_late)
             if on_time.take(1):
                 _write_epoch(on_time, self.table("bars"), epoch_id, partition_cols=["hour_ms"])
-            if wm_after <= wm_before:
-                return
-            try:
-                staged = spark.read.parquet(self.table("bars"))
-            except AnalysisException:
-                return
-            lo_hour = (max(wm_before, -(2**40)) // HOUR_MS) * HOUR_MS - HOUR_MS
-            closing = staged.where(
-                (F.col("epoch") <= epoch_id)
-                & (F.col("hour_ms") >= F.lit(lo_hour)) & (F.col("hour_ms") <= F.lit(wm_after))
-                & (F.col("window_end_ms") > F.lit(wm_before)) & (F.col("window_end_ms") <= F.lit(wm_after))
-            ).withColumn("lane", F.lit(self.lane.name))
-            reqs = group_requests(closing, lanes).select(*REQUEST_COLUMNS).withColumn(
-                "hour_ms", truncate_ms(batch_start_ms(F.col("batch_id"), iv), HOUR_MS)
-            )
-            _write_epoch(reqs, self.table("audit"), epoch_id, partition_cols=["hour_ms"])
-            if self.transport is not None:
-                sent = spark.read.parquet(self.table("audit")).where(F.col("epoch") == epoch_id)
-                receipts = deliver(sent.select(*REQUEST_COLUMNS), self.transport)
-                _write_epoch(receipts, self.table("receipts"), epoch_id)
+            self._close(spark, epoch_id, wm_before, wm_after)
         finally:
             checked.unpersist()
 
+    def _close(self, spark, epoch_id: int, wm_before: int, wm_after: int) -> None:
+        """Build and post the requests of the windows ending in (wm_before, wm_after]."""
+        iv = self.lane.interval_ms
+        staged = read_written(spark, self.table("bars"))
+        if staged is None or wm_after <= wm_before:
+            return
+        lo_hour = (max(wm_before, -(2**40)) // HOUR_MS) * HOUR_MS - HOUR_MS
+        closing = staged.where(
+            (F.col("epoch") <= epoch_id)
+            & (F.col("hour_ms") >= F.lit(lo_hour)) & (F.col("hour_ms") <= F.lit(wm_after))
+            & (F.col("window_end_ms") > F.lit(wm_before)) & (F.col("window_end_ms") <= F.lit(wm_after))
+        ).withColumn("lane", F.lit(self.lane.name))
+        reqs = group_requests(closing, [self.lane]).select(*REQUEST_COLUMNS).withColumn(
+            "hour_ms", truncate_ms(batch_start_ms(F.col("batch_id"), iv), HOUR_MS)
+        )
+        _write_epoch(reqs, self.table("audit"), epoch_id, partition_cols=["hour_ms"])
+        audit = read_written(spark, self.table("audit"))
+        if self.transport is not None and audit is not None:
+            sent = audit.where(F.col("epoch") == epoch_id)
+            receipts = deliver(sent.select(*REQUEST_COLUMNS), self.transport)
+            _write_epoch(receipts, self.table("receipts"), epoch_id)
+
+    def close_open_windows(self, spark) -> None:
+        """Send what is still open when a bounded input has ended."""
+        epochs = read_written(spark, self.table("max_time"))
+        last = None if epochs is None else epochs.agg(F.max("epoch")).first()[0]
+        if last is not None:
+            self._close(spark, last + 1, self._watermark(spark, last + 1), 2**62)
+
     def start(self, source: DataFrame, trigger: dict | None = None):
         return (
             select_topics(source, self.lane.topics)

@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tickroute.functions.timebucket import HOUR_MS, MINUTE_MS, epoch_ms, truncate_ms
 from tickroute.lanes import Lane
 from tickroute.operators.records import validate
 from tickroute.schema import RECORD_KEY
+from tickroute.workspace import read_written
 
 
 def _write_epoch(df: DataFrame, path: str, epoch_id: int, partition_cols=()) -> None:
@@ -55,13 +55,10 @@ class OutcomeMonitor:
                 return
             seen_path = f"{self.out_dir}/seen"
             new = recs
-            try:
-                seen = spark.read.parquet(seen_path).where(
-                    F.col("hour_ms").isin(hours) & (F.col("epoch") < epoch_id)
-                )
-                new = recs.join(seen.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-            except AnalysisException:
-                pass
+            seen = read_written(spark, seen_path)
+            if seen is not None:
+                earlier = seen.where(F.col("hour_ms").isin(hours) & (F.col("epoch") < epoch_id))
+                new = recs.join(earlier.select(*RECORD_KEY), RECORD_KEY, "left_anti")
             new = new.persist()
             _write_epoch(new.select(*RECORD_KEY, "hour_ms"), seen_path, epoch_id, ["hour_ms"])
             counts = new.groupBy("lane", "minute_ms", "outcome").agg(F.count(F.lit(1)).alias("n"))

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickroute.catalog import read_lanes, table_path
 from tickroute.lanes import PREDICT, TUNE, lane_by_name
-from tickroute.schema import ENVELOPE_COLUMNS, REQUEST_COLUMNS
+from tickroute.schema import ENVELOPE_COLUMNS, REJECT_SCHEMA, REQUEST_COLUMNS, REQUEST_SCHEMA
 from tickroute.sinks.http import RecordingTransport
 from tickroute.sources.envelopes import replay_stream
 from tickroute.streaming.jobs import delivered_requests, quarantined, replay_lanes
 from tickroute.streaming.lane_job import FAIL, QUARANTINE
-from tickroute.workspace import new_run_dir
+from tickroute.workspace import new_run_dir, read_written
 
 
 def _run(spark: SparkSession, root: str, lane_names, on_malformed=QUARANTINE, job="lanes"):
@@ -62,6 +62,8 @@ def quarantine_rejects_stream(spark: SparkSession, root: str) -> DataFrame:
     """The rejects tables the lane jobs wrote: malformed records with lane and reason."""
     run, lanes = _run(spark, root, [PREDICT, TUNE], job="quarantine")
     rej = quarantined(spark, f"{run}/out", lanes)
+    if rej is None:
+        return spark.createDataFrame([], REJECT_SCHEMA)
     return rej.select(*ENVELOPE_COLUMNS, "lane", "reason").distinct()
 
 
@@ -108,8 +110,9 @@ def restart_after_stop(spark: SparkSession, root: str, files_per_batch: int = 4,
               schema=ARCHIVE_SCHEMA)
     try:
         replay_lanes(spark, f"{run}/archive", lanes, fail_at_epoch=fail_at_epoch, **kw)
-    except Exception:
-        pass  # the drill stops the lanes part way; the restart below resumes them
+    except Exception as e:  # the drill stops the lanes part way; the restart below resumes them
+        if "failure drill" not in str(e):
+            raise
     replay_lanes(spark, f"{run}/archive", lanes, **kw)
     return delivered_requests(spark, f"{run}/out", lanes)
 
@@ -124,9 +127,6 @@ def tune_lane_event_time(spark: SparkSession, root: str, delay_ms: int = 60_000)
     job = EventTimeLaneJob(lane, f"{run}/out", f"{run}/checkpoints/tune", delay_ms,
                            transport=RecordingTransport())
     job.start(replay_stream(spark, table_path(root, "envelopes"))).awaitTermination()
-    try:
-        return spark.read.parquet(job.table("audit")).select(*REQUEST_COLUMNS)
-    except Exception:
-        from tickroute.schema import REQUEST_SCHEMA
-
-        return spark.createDataFrame([], REQUEST_SCHEMA)
+    job.close_open_windows(spark)
+    sent = read_written(spark, job.table("audit"))
+    return spark.createDataFrame([], REQUEST_SCHEMA) if sent is None else sent.select(*REQUEST_COLUMNS)
