@@ -60,7 +60,7 @@ class Gate:
         counts = [Counter(t.lower().split()) for t in texts]
         common = Counter(w for c in counts for w in c).most_common()
         self.marks = [w for w, _ in sorted(common, key=lambda x: (-x[1], x[0]))[: s.marks]]
-        seen = np.array([[c[w] for w in self.marks] for c in counts], float).reshape(len(texts), -1)
+        seen = np.array([[c[w] for w in self.marks] for c in counts], float).reshape(len(texts), len(self.marks))
         share = np.random.default_rng(5).dirichlet(np.ones(s.kinds), len(texts))
         for _ in range(40):
             words = share.T @ seen + 0.1

@@ -41,7 +41,7 @@ NAMED_APART = re.compile(
     (?=["'\s_>-]|\Z)""",
     re.I | re.X,
 )
-WINDOW, SURGE = 3, 80
+WINDOW, SURGE = 3, 40
 
 
 def lines_of(html: str) -> list[tuple[str, bool, bool]]:
