@@ -165,8 +165,8 @@ class Scorer(dict):
         return float(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
 
-def labelled_sample(texts: DataFrame, labels: DataFrame, id_col: str, label_col: str, s: Settings) -> list:
-    """(text, label) of at most ``s.sample`` texts of each class, chosen by a hash of the id.
+def labelled_sample(texts: DataFrame, labels: DataFrame, id_col: str, label_col: str, s: Settings) -> tuple[list, float]:
+    """(text, label) of at most ``s.sample`` texts of each class, chosen by a hash of the id, and the toxic share of all labels.
 
     Only the chosen ids, whose number is bounded, are broadcast to find their texts.
     """
@@ -174,7 +174,8 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, id_col: str, label_col:
     parts = [known.where(F.col("label") == c).orderBy(F.xxhash64("id"), "id").limit(s.sample) for c in (0, 1)]
     chosen = F.broadcast(parts[0].union(parts[1]))
     found = texts.select(column(id_col).alias("id"), column("text").alias("text")).join(chosen, "id")
-    return found.orderBy(F.xxhash64("id"), "id", "text").select("text", "label").collect()
+    sample = found.orderBy(F.xxhash64("id"), "id", "text").select("text", "label").collect()
+    return sample, known.agg(F.avg("label")).first()[0] or 0.0
 
 
 def score_toxicity(
@@ -196,9 +197,9 @@ def score_toxicity(
     text without weight.  Repeated rows are each scored.  Without labels of
     both classes every score is near the one class there is, or near 0.
     """
-    sample = labelled_sample(labelled.withColumnRenamed(text_col, "text"), labels, id_col, label_col, settings)
+    sample, share = labelled_sample(labelled.withColumnRenamed(text_col, "text"), labels, id_col, label_col, settings)
     toxic = np.array([r.label for r in sample], bool)
-    model = train([(r.text or "").encode() for r in sample], toxic, settings)
+    model = train([(r.text or "").encode() for r in sample], toxic, settings, share)
     sent = df.sparkSession.sparkContext.broadcast(model)
 
     def start():
@@ -216,5 +217,6 @@ def held_out() -> Column:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score, learned from the labelled documents that are not held out."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = score_toxicity(documents, documents.where(~held_out()), read_table(spark, data_dir, "labels"), keep=["doc_id"])
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    scored = score_toxicity(documents, documents.where(~held_out()), labels, keep=["doc_id"])
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
