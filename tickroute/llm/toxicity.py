@@ -37,7 +37,7 @@ class Settings:
     only serve to remember single texts.
     """
 
-    sample: int = 1500
+    sample: int = 1000
     passage: int = 2
     buckets: int = 1 << 18
     size: int = 8
@@ -90,7 +90,7 @@ def train(texts: list[bytes], toxic: np.ndarray, s: Settings, prior: float = 0.5
                 bag = subwords(w, s)
                 number[w] = len(bags) if bag else -1
                 if bag:
-                    bags.append(np.fromiter(bag, np.int64, len(bag)))
+                    bags.append(np.fromiter(bag, np.int32, len(bag)))
             if number[w] >= 0:
                 words.append(number[w])
         for at in range(0, len(words), s.passage):
@@ -112,7 +112,7 @@ def train(texts: list[bytes], toxic: np.ndarray, s: Settings, prior: float = 0.5
     # every bag keeps bucket 0, which has no weight, so that none is empty
     known = texts_with >= s.least_texts
     known[0] = False
-    bags = [np.r_[0, b[known[b]]] for b in bags]
+    bags = [np.append(np.int32(0), b[known[b]]) for b in bags]
     kept = np.array([len(b) for b in bags])
     grams, first_gram = np.concatenate(bags), np.cumsum([0, *kept[:-1]])
 
