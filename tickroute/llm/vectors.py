@@ -101,7 +101,9 @@ def links_per_member(members: DataFrame, least: float) -> DataFrame:
             links[mine] = near @ n[theirs]
         return pa.table({"id": table["id"], "links": links})
 
-    counted = cells.groupBy("root", "low", "high").applyInArrow(count, "id long, links long")
+    # dealt by pair of parts: Spark would otherwise leave a whole component where the join by root put it
+    dealt = cells.repartition("root", "low", "high")
+    counted = dealt.groupBy("root", "low", "high").applyInArrow(count, "id long, links long")
     return counted.groupBy("id").agg(F.sum("links").alias("links"))
 
 
