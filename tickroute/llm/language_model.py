@@ -104,22 +104,20 @@ def counted_bits(words: list[bytes], kinds: np.ndarray) -> np.ndarray:
     return np.stack([np.bincount(slot[o] * 2 + bit, minlength=2 * SLOTS) for o in range(ORDERS)]).astype(np.int64)
 
 
-def log_odds(tables: np.ndarray, slots: np.ndarray, own: np.ndarray | int = 0, bit: np.ndarray | int = 0) -> np.ndarray:
-    """Each predictor's log odds of a one; ``own`` occurrences of ``bit`` are left out."""
-    rows = np.arange(ORDERS)[:, None]
-    zeros = tables[rows, slots * 2] - own * (1 - bit)
-    ones = tables[rows, slots * 2 + 1] - own * bit
+def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """A predictor's log odds of a one after so many zeros and ones."""
     return np.log((np.maximum(ones, 0) + 0.05) / (np.maximum(zeros, 0) + 0.05))
 
 
 def learned_weights(tables: np.ndarray, words: list[bytes], kinds: np.ndarray, s: Settings) -> np.ndarray:
     """The mixing weights of every gate, moved online by each batch of words."""
     weights = np.full((s.kinds * PLACES, ORDERS), 0.3)
+    rows = np.arange(ORDERS)[:, None]
     for rate in (0.02, 0.01, 0.005):
         for at in range(0, len(words), 500):
             for _, bit, slots, sets in spelled(words[at : at + 500], kinds[at : at + 500]):
                 bit = bit.astype(np.int64)
-                inputs = log_odds(tables, slots, 1, bit)
+                inputs = log_odds(tables[rows, slots * 2] - (1 - bit), tables[rows, slots * 2 + 1] - bit)
                 guess = 1 / (1 + np.exp(-np.clip((weights[sets].T * inputs).sum(axis=0), -20, 20)))
                 pull = (bit - guess) * inputs
                 for o in range(ORDERS):
@@ -127,12 +125,15 @@ def learned_weights(tables: np.ndarray, words: list[bytes], kinds: np.ndarray, s
     return weights
 
 
-def spelling(tables: np.ndarray, weights: np.ndarray, words: list[bytes], kinds: np.ndarray) -> np.ndarray:
-    """The natural logarithm of each word's spelled probability."""
+def spelling(odds: np.ndarray, weights: np.ndarray, words: list[bytes], kinds: np.ndarray) -> np.ndarray:
+    """The natural logarithm of each word's spelled probability; ``odds`` has every slot's log odds, one row per predictor."""
     total = np.zeros(len(words))
     for live, bit, slots, sets in spelled(words, kinds):
-        odds = np.clip((weights[sets].T * log_odds(tables, slots)).sum(axis=0), -20, 20)
-        total[live] -= np.log1p(np.exp(np.where(bit == 1, -odds, odds)))
+        mixed = np.zeros(len(live))
+        for o in range(ORDERS):
+            mixed += weights[sets, o] * odds[o, slots[o]]
+        mixed = np.clip(mixed, -20, 20)
+        total[live] -= np.log1p(np.exp(np.where(bit == 1, -mixed, mixed)))
     return total
 
 
@@ -144,13 +145,14 @@ def vocabulary(texts: DataFrame, gate: Callable[[], Gate]) -> DataFrame:
         for batch in batches:
             seen: dict[int, Counter] = {}
             for text, learn in zip(as_bytes(batch.column(0)), batch.column(1).to_pylist()):
-                words = Counter(text.lower().split())
-                words[END] = 1
-                known = seen.setdefault(kind_of(words), Counter())
+                words = [*text.lower().split(), END]
+                counts = Counter(words)
+                known = seen.setdefault(kind_of(counts), Counter())
                 if learn:
                     known.update(words)
                 else:
-                    known.update(dict.fromkeys(words.keys() - known.keys(), 0))
+                    for word in counts:
+                        known.setdefault(word, 0)
             for kind, known in seen.items():
                 columns = [pa.array([kind] * len(known), pa.int32()), pa.array(list(known), pa.binary()), pa.array(list(known.values()), pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, names=["kind", "word", "n"])
@@ -211,14 +213,14 @@ def score_texts(df: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
     tables = bit_tables(known.where("n > 0"))
     mixed = known.where("n > 0").select("kind", "word").orderBy(F.xxhash64("word"), "kind").limit(s.mixed).collect()
     weights = learned_weights(tables, [bytes(r.word) for r in mixed], np.array([r.kind for r in mixed], np.int64), s)
-    model = context.broadcast((tables.astype(np.float32), weights, tokens, types))
+    model = context.broadcast((log_odds(tables[:, ::2], tables[:, 1::2]).astype(np.float32), weights, tokens, types))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, weights, tokens, types = model.value
+        odds, weights, tokens, types = model.value
         for batch in batches:
             if batch.num_rows:
                 kinds, n = batch.column(0).to_numpy().astype(np.int64), batch.column(2).to_numpy()
-                chance = np.exp(spelling(tables, weights, as_bytes(batch.column(1)), kinds))
+                chance = np.exp(spelling(odds, weights, as_bytes(batch.column(1)), kinds))
                 refined = np.log10(np.maximum((n + types[kinds] * chance) / (tokens[kinds] + types[kinds]), 1e-300))
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(refined)], names=["kind", "word", "n", "total", "score"])
 
