@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickroute.functions.text import JAVA_DOUBLE_RE
 from tickroute.lanes import lanes_from_table
+from tickroute.operators.outages import status_at
 from tickroute.operators.requests import group_requests
 from tickroute.sinks.http import HttpTransport
 from tickroute.streaming.jobs import quarantined
@@ -58,3 +59,14 @@ def test_a_large_group_with_copies_is_one_request(spark, data_dir):
     row = group_requests(bars, lanes).first()
     assert row["n_records"] == n and time.time() - began < 60
     assert row["body"].startswith('[{"n":0},{"n":1}') or row["body"].startswith('[{"n":0}, {"n":1}')
+
+
+def test_a_very_long_outage_is_listed_only_where_probed(spark):
+    windows = spark.createDataFrame(
+        [(1, "tune", 7, 0, 253_402_300_799_000, 503), (2, "tune", 7, 5_000, None, 500), (3, "tune", 8, 9_000, 9_000, 500)],
+        "outage_id long, lane string, key int, starts_ms long, ends_ms long, status int",
+    )
+    probes = spark.createDataFrame([("tune", 7, -1), ("tune", 7, 6_000), ("tune", 8, 9_000)], "lane string, key int, t_ms long")
+    found = status_at(probes, windows, ["lane", "key", "t_ms"]).collect()
+    assert [(r.key, r.t_ms, r.outage.outage_id) for r in found] == [(7, 6_000, 1)]
+    assert status_at(probes.limit(0), windows, ["lane", "key", "t_ms"]).count() == 0

@@ -8,8 +8,6 @@ consumers of these topics use: ``Integer.parseInt`` for keys and quantities
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -81,8 +79,3 @@ def split_tokens(line: Column, separator: str) -> Column:
     pattern = separator if separator != " " else " "
     empty = F.array().cast("array<string>")
     return F.when(stripped == "", empty).otherwise(F.split(stripped, pattern))
-
-
-def quote_literal(text: str) -> str:
-    """A separator given as plain text, as a regular expression."""
-    return re.escape(text)

@@ -19,38 +19,26 @@ from tickroute.functions.payload import json_array, utf8_length
 from tickroute.lanes import Lane
 from tickroute.operators.ordered import number_in_record_order
 from tickroute.operators.records import url_expr
-from tickroute.schema import RECORD_KEY, REQUEST_COLUMNS
+from tickroute.schema import RECORD_KEY
 
 GROUP_KEY = ["lane", "batch_id", "key"]
 
 
-def group_requests(bars: DataFrame, lanes: list[Lane], with_stats: bool = False) -> DataFrame:
-    """Requests from ``request_bars`` rows: one row per non-empty group.
-
-    With ``with_stats``, also ``body_bytes`` (UTF-8 length of the body) and
-    ``max_bar_bytes`` (length of the longest bar object), the latter
-    aggregated map-side alongside the list.
-    """
+def group_requests(bars: DataFrame, lanes: list[Lane]) -> DataFrame:
+    """Requests from ``request_bars`` rows: one row per non-empty group."""
     item = F.struct(*[F.col(c) for c in RECORD_KEY], F.col("bar_json"))
-    aggs = [F.collect_list(item).alias("items")]
-    if with_stats:
-        aggs.append(F.max(utf8_length(F.col("bar_json"))).alias("max_bar_bytes"))
-    grouped = bars.groupBy(*GROUP_KEY).agg(*aggs)
+    grouped = bars.groupBy(*GROUP_KEY).agg(F.collect_list(item).alias("items"))
     ordered = grouped.withColumn("items", F.sort_array("items"))
     # copies are neighbours now, so one comparison each finds them
     first = F.filter("items", lambda x, i: (i == 0) | (x != F.get("items", i - 1)))
-    out = ordered.withColumn("items", first).select(
+    return ordered.withColumn("items", first).select(
         "lane",
         "batch_id",
         "key",
         url_expr(lanes).alias("url"),
         F.size("items").cast("bigint").alias("n_records"),
         json_array(F.col("items.bar_json")).alias("body"),
-        *(["max_bar_bytes"] if with_stats else []),
     )
-    if with_stats:
-        out = out.withColumn("body_bytes", utf8_length(F.col("body")))
-    return out
 
 
 def group_positions(bars: DataFrame, group_cols=("batch_id", "key")) -> DataFrame:
@@ -58,10 +46,16 @@ def group_positions(bars: DataFrame, group_cols=("batch_id", "key")) -> DataFram
     return number_in_record_order(bars.distinct(), list(group_cols), "pos")
 
 
-def request_sizes(requests: DataFrame) -> DataFrame:
-    """Add ``body_bytes``, the body length in UTF-8 bytes."""
-    return requests.withColumn("body_bytes", utf8_length(F.col("body")))
-
+def request_sizes(bars: DataFrame) -> DataFrame:
+    """The sizes of the requests that ``group_requests`` makes, without their bodies.
 
-def select_requests(requests: DataFrame) -> DataFrame:
-    return requests.select(*REQUEST_COLUMNS)
+    Columns lane, batch_id, key, n_records, body_bytes and max_bar_bytes.  A
+    body is ``[``, its bars joined by commas, and ``]``, so its length follows
+    from theirs, and only numbers are shuffled and summed.
+    """
+    sized = bars.select(*GROUP_KEY, *RECORD_KEY, utf8_length(F.col("bar_json")).alias("bar_bytes")).distinct()
+    return sized.groupBy(*GROUP_KEY).agg(
+        F.count(F.lit(1)).alias("n_records"),
+        (F.sum(F.col("bar_bytes") + 1) + 1).cast("bigint").alias("body_bytes"),
+        F.max("bar_bytes").alias("max_bar_bytes"),
+    )

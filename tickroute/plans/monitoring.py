@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickroute.functions.timebucket import HOUR_MS, MINUTE_MS, batch_start_ms, epoch_ms, truncate_ms
-from tickroute.operators.ordered import prior_aggregate
+from tickroute.functions.timebucket import HOUR_MS, MINUTE_MS, batch_start_ms, epoch_ms, floor_div, truncate_ms
 from tickroute.operators.records import lane_case, typed_bars, with_batch
 from tickroute.plans.common import lane_records
 from tickroute.schema import OUTCOME_DROPPED, OUTCOME_OK, RECORD_KEY
@@ -114,24 +113,26 @@ def bar_consistency_report(spark: SparkSession, root: str) -> DataFrame:
     return bars.select("lane", *RECORD_KEY, "key", F.explode(broken).alias("rule"))
 
 
-def stale_keys(spark: SparkSession, root: str, max_gap_ms: int = 900_000,
-               bucket_ms: int = HOUR_MS) -> DataFrame:
-    """Silences longer than ``max_gap_ms`` between a key's consecutive ok bars per lane."""
+def stale_keys(spark: SparkSession, root: str, max_gap_ms: int = 900_000) -> DataFrame:
+    """Silences longer than ``max_gap_ms`` between a key's consecutive ok bars per lane.
+
+    No such silence fits in a span of ``max_gap_ms``, so the first and last bar
+    of each span are enough; copies of a record change neither.
+    """
     recs, lanes = lane_records(spark, root)
     bars = typed_bars(recs, lanes).where(F.col("timestampType") != NO_TIMESTAMP)
-    timed = (
-        bars.select("lane", *RECORD_KEY, "key", "timestamp")
-        .distinct()
-        .withColumn("ts_ms", epoch_ms(F.col("timestamp")))
+    timed = bars.select("lane", "key", epoch_ms(F.col("timestamp")).alias("ts_ms"))
+    spans = timed.groupBy("lane", "key", floor_div(F.col("ts_ms"), max_gap_ms).alias("span")).agg(
+        F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms")
     )
-    prior = prior_aggregate(timed, ["lane", "key"], "ts_ms", "ts_ms", "prev_ms", bucket_ms)
-    gaps = prior.where(F.col("ts_ms") - F.col("prev_ms") > max_gap_ms)
+    before = F.lag("last_ms").over(Window.partitionBy("lane", "key").orderBy("span"))
+    gaps = spans.withColumn("prev_ms", before).where(F.col("first_ms") - F.col("prev_ms") > max_gap_ms)
     return gaps.select(
         "lane",
         "key",
         F.timestamp_millis("prev_ms").alias("gap_start"),
-        F.col("timestamp").alias("gap_end"),
-        (F.col("ts_ms") - F.col("prev_ms")).alias("gap_ms"),
+        F.timestamp_millis("first_ms").alias("gap_end"),
+        (F.col("first_ms") - F.col("prev_ms")).alias("gap_ms"),
     )
 
 
@@ -202,10 +203,10 @@ def approx_heavy_keys_per_hour(spark: SparkSession, root: str, min_share: float
     start = batch_start_ms(F.col("batch_id"), lane_case(lanes, lambda lane: F.lit(lane.interval_ms).cast("bigint")))
     hourly = bars.withColumn("hour", F.timestamp_millis(truncate_ms(start, HOUR_MS)))
     per_key = hourly.groupBy("lane", "hour", "key").agg(F.count(F.lit(1)).alias("n"))
-    # one row per key active in the hour: the hour's total is a window sum
-    total = F.sum("n").over(Window.partitionBy("lane", "hour"))
+    totals = per_key.groupBy("lane", "hour").agg(F.sum("n").alias("total"))
     return (
-        per_key.withColumn("est_share", F.col("n") / total)
+        per_key.join(totals, ["lane", "hour"])
+        .withColumn("est_share", F.col("n") / F.col("total"))
         .where(F.col("est_share") >= min_share)
         .select("lane", "hour", "key", "est_share")
     )

@@ -47,10 +47,10 @@ def merge_into_archive(batch: DataFrame, archive_dir: str) -> None:
             dates = sorted({r["record_date"] for r in touched})
             have = existing.where(F.col("topic").isin(topics) & F.col("record_date").isin(dates))
             new = recs.join(have.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-        # one file per (topic, date) folder and micro-batch: no small files; a
-        # micro-batch is bounded by the source's per-trigger cap
+        # few files per (topic, date) folder: small ones are written by one task,
+        # large ones are split over several
         (
-            new.repartition("topic", "record_date")
+            new.hint("rebalance", F.col("topic"), F.col("record_date"))
             .write.mode("append")
             .partitionBy("topic", "record_date")
             .parquet(archive_dir)
