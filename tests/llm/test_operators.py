@@ -220,3 +220,13 @@ def test_pages(spark):
     lines = "\n".join(["Title", *["Long & plain text."] * 8])
     assert [r.text for r in got if r.page_id == 1] == [lines + "\nEnd here"] * 2
     assert {r.page_id: r.text for r in got if r.page_id in (2, 3, 4)} == {2: lines, 3: "", 4: ""}
+
+
+def test_articles_outside_the_marked_element():
+    body = "".join(f"<p>{prose(12)}</p>" for _ in range(4))
+    lines = body[3:-4].replace("</p><p>", "\n")
+    comment = f"<article class='comment odd'><p>{prose(30)}</p></article>"
+    assert main_text.main_text(f"<div>{body}</div>{comment}") == lines
+    assert main_text.main_text(f"<main><div>{body}</div>{comment}</main>") == lines
+    assert main_text.main_text(f"<div>{body}</div><article><p>Next story</p></article>").startswith(lines)
+    assert main_text.main_text(f"<article class='post category-ads has-comments'>{body}</article>") == lines

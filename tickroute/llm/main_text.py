@@ -1,12 +1,11 @@
 """The main text of web pages, by the distribution of text over their lines.
 
 Markup is stripped into lines, one per block of the page.  Menus, adverts and
-the like, which their elements or class names give away, weigh nothing; any
-other line weighs its length.  Summed over a sliding window of lines, the
-weights surge where the article begins and dive where it ends.  The text
-between the surge and the dive with the most text is kept.
-
-A page that marks its article says itself where text weighs anything.
+the like, which their elements or class names give away, weigh nothing, nor do
+bare links; any other line weighs its length, and twice that inside an element
+that is meant for articles.  Summed over a sliding window of lines, the weights
+surge where the article begins and dive where it ends.  The text between the
+surge and the dive with the most text is kept.
 """
 
 from __future__ import annotations
@@ -41,30 +40,50 @@ NAMED_APART = re.compile(
     (?=["'\s_>-]|\Z)""",
     re.I | re.X,
 )
+# an article's classes also name its topics and the page's layout, so fewer of them tell
+ARTICLE_APART = re.compile(
+    r"""\b(?:class|id)\s*=\s*["']?(?:[^"'>]*\s)?(?:(?!category|tag|has|no|with)[a-z]+[_-]+)?
+    (?:ads?|advert\w*|comments?|promo\w*|replies|reply|sponsor\w*)
+    (?:[_-]+(?!open|closed)[\w-]*)?(?=["'\s>]|\Z)""",
+    re.I | re.X,
+)
+# blocks whose text may be one whole link, such as a title that leads to its own page
+PROSE = frozenset("blockquote dd figcaption h1 h2 h3 h4 h5 h6 p pre".split())
 WINDOW, SURGE = 3, 40
 
 
-def lines_of(html: str) -> list[tuple[str, bool, bool]]:
-    """The page's lines in order: text, whether it stands apart from the article, whether it is inside a marked article."""
-    lines: list[tuple[str, bool, bool]] = []
+def lines_of(html: str) -> list[tuple[str, bool, int]]:
+    """The page's lines in order: text, whether it stands apart from the article, its weight."""
+    lines: list[tuple[str, bool, int]] = []
     opened: list[tuple[str, bool, bool]] = [("", False, False)]
     words: list[str] = []
+    unlinked: list[str] = []
+    block, link = "", False
 
     def close_line() -> None:
         if text := " ".join(unescape("".join(words)).split()):
-            lines.append((text, *opened[-1][1:]))
+            _, apart, marked = opened[-1]
+            plain = text if len(unlinked) == len(words) else [c for c in unescape("".join(unlinked)) if c.isalnum()]
+            lines.append((text, apart, 0 if apart else len(text) * 2 if marked else len(plain)))
         words.clear()
+        unlinked.clear()
 
     for token in TOKEN.finditer(html):
         if token["text"]:
             words.append(token["text"])
+            if not link:
+                unlinked.append(token["text"])
             continue
         tag = (token["tag"] or "").lower()
         if tag == "br":
             words.append(" ")
+            unlinked.append(" ")
+        if tag == "a":
+            link = not token["end"] and block not in PROSE and "href" in token["attributes"].lower()
         if not tag or tag == "br" or tag in INLINE:
             continue
         close_line()
+        block, link = "" if token["end"] else tag, False
         if tag not in CONTAINERS and not NAMED_APART.search(token["attributes"]) and not any(o[0] == tag for o in opened[1:]):
             continue
         if token["end"]:
@@ -75,9 +94,9 @@ def lines_of(html: str) -> list[tuple[str, bool, bool]]:
             if tag not in CONTAINERS and opened[-1][0] == tag:
                 opened.pop()  # a paragraph or list item ends where the next begins
             _, apart, marked = opened[-1]
-            article = tag in ("article", "main")
-            named = tag not in ("html", "body", "article", "main") and bool(NAMED_APART.search(token["attributes"]))
-            opened.append((tag, apart or tag in APART or named, marked or article))
+            names = ARTICLE_APART if tag == "article" else NAMED_APART
+            named = tag not in ("html", "body", "main") and bool(names.search(token["attributes"]))
+            opened.append((tag, apart or tag in APART or named, marked or tag in ("article", "main")))
     close_line()
     return lines
 
@@ -85,14 +104,10 @@ def lines_of(html: str) -> list[tuple[str, bool, bool]]:
 def main_text(html: str) -> str:
     """The article's blocks, joined by line breaks; empty if the page has none."""
     lines = lines_of(html)
-    if any(marked and not apart for _, apart, marked in lines):
-        lines, surge = [x for x in lines if x[2] and not x[1]], 1
-    else:
-        surge = SURGE
-    weights = [0 if apart else len(text) for text, apart, _ in lines]
+    weights = [weight for _, _, weight in lines]
     inside = [False] * len(lines)
     for i in range(len(lines)):
-        if sum(weights[i : i + WINDOW]) >= surge:
+        if sum(weights[i : i + WINDOW]) >= SURGE:
             inside[i : i + WINDOW] = [True] * len(inside[i : i + WINDOW])
     best, run = [], []
     for i in range(len(lines) + 1):
