@@ -230,3 +230,20 @@ def test_articles_outside_the_marked_element():
     assert main_text.main_text(f"<main><div>{body}</div>{comment}</main>") == lines
     assert main_text.main_text(f"<div>{body}</div><article><p>Next story</p></article>").startswith(lines)
     assert main_text.main_text(f"<article class='post category-ads has-comments'>{body}</article>") == lines
+
+
+@pytest.mark.parametrize("between, kept", [
+    ("<div class='related'>" + "<p>See also</p>" * 9 + "</div>", []),
+    ("<ul>" + "<li>ox</li>" * 9 + "</ul>", ["ox"] * 9),
+    ("<ul>" + "<li><a href='/x'>ox</a></li>" * 9 + "</ul>", ["ox"] * 9),
+])
+def test_articles_go_on_after_a_box_or_list(between, kept):
+    first, second = ["x" * 300] * 3, ["y" * 400] * 4
+    page = "".join(f"<p>{x}</p>" for x in first) + between + "".join(f"<p>{x}</p>" for x in second)
+    menu = "<ul>" + "<li><a href='/'>Home</a></li>" * 5 + "</ul>"
+    assert main_text.main_text(menu + page + menu).split("\n") == first + kept + second
+
+
+def test_short_articles():
+    assert main_text.main_text("<nav>Menu</nav><h1>Hi</h1><p>All is well.</p><footer>Foot</footer>") == "Hi\nAll is well."
+    assert main_text.main_text("<nav>Menu</nav><ul><li><a href='/'>Home</a></li></ul>") == ""

@@ -4,8 +4,10 @@ Markup is stripped into lines, one per block of the page.  Menus, adverts and
 the like, which their elements or class names give away, weigh nothing, nor do
 bare links; any other line weighs its length, and twice that inside an element
 that is meant for articles.  Summed over a sliding window of lines, the weights
-surge where the article begins and dive where it ends.  The text between the
-surge and the dive with the most text is kept.
+surge where the article begins and dive to nothing where it ends.
+
+From the first surge to the last dive all text is kept but what stands apart: a
+box of links or a list of short items in mid-article does not end it.
 """
 
 from __future__ import annotations
@@ -105,19 +107,19 @@ def main_text(html: str) -> str:
     """The article's blocks, joined by line breaks; empty if the page has none."""
     lines = lines_of(html)
     weights = [weight for _, _, weight in lines]
-    inside = [False] * len(lines)
-    for i in range(len(lines)):
-        if sum(weights[i : i + WINDOW]) >= SURGE:
-            inside[i : i + WINDOW] = [True] * len(inside[i : i + WINDOW])
-    best, run = [], []
-    for i in range(len(lines) + 1):
-        if i < len(lines) and inside[i]:
-            run.append(i)
-        else:
-            if sum(weights[j] for j in run) > sum(weights[j] for j in best):
-                best = run
-            run = []
-    return "\n".join(lines[i][0] for i in best if weights[i])
+    windows = [sum(weights[i : i + WINDOW]) for i in range(len(lines))]
+    if not any(windows):
+        return ""
+    # a page with less text than a surge is made of has its article where most of it is
+    limit = min(SURGE, max(windows))
+    surges = [i for i, weight in enumerate(windows) if weight >= limit]
+    start, end = surges[0], surges[-1] + WINDOW
+    while any(weights[max(start - WINDOW, 0) : start]):
+        start -= 1
+    while any(weights[end : end + WINDOW]):
+        end += 1
+    heavy = [i for i in range(start, min(end, len(lines))) if weights[i]]
+    return "\n".join(text for text, apart, _ in lines[heavy[0] : heavy[-1] + 1] if not apart)
 
 
 def extract_main_text(df: DataFrame, html_col: str = "html", keep: list[str] | None = None) -> DataFrame:
