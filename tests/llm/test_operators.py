@@ -211,6 +211,15 @@ def test_language_model_base_and_gain(spark):
     assert language_model.score_texts(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_rare_languages_keep_their_kind_beside_many_copies(spark):
+    other = str.maketrans("aeioudklmn", "ouaeibptrs")
+    ours, theirs = [prose(60) for _ in range(60)], [prose(60).translate(other) for _ in range(60)]
+    table = spark.createDataFrame([(t,) for t in [*ours, *theirs, *[ours[0]] * 3000]], "text string")
+    gate = language_model.Gate(language_model.meetings(table, language_model.Settings()), language_model.Settings())
+    kinds = [{gate(language_model.hashes(t.encode().split())) for t in texts} for texts in (ours, theirs)]
+    assert not kinds[0] & kinds[1]
+
+
 def test_pages(spark):
     body = "<p>Long &amp; plain   text. </p>" * 8
     page = f"<nav><a>Menu</a></nav><div class='ad'>Buy</div><article><h1>Title</h1>{body}<p>End<br>here</article><footer>Foot</footer>"

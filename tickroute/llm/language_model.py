@@ -5,7 +5,8 @@ one after the same last one, two, three or four letters, or after the same
 beginning of the word, in hashed tables of counts over the corpus vocabulary.
 Their log odds are mixed with weights that a gate selects: the kind of text
 (found without labels; in practice its language) and the place in the word.
-The weights are learned online on words whose own counts are left out.
+The weights are learned online on words whose own counts are left out, in all
+tasks at once, and averaged.
 
 A word's spelled probability is refined by what the corpus says of it: the more
 often it was counted in texts of that kind, the more its count decides.  No
@@ -22,6 +23,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -44,34 +46,38 @@ SPACE = 0x20  # closes each word, so spellings are prefix-free
 
 @dataclass(frozen=True)
 class Settings:
-    """``kinds`` of text; ``sample`` texts to tell them apart and ``mixed`` words to learn the weights on, at most."""
+    """``kinds`` of text, told apart by ``marks`` hashes of words; ``mixed`` words move the weights at a time, and more later on."""
 
     kinds: int = 8
-    sample: int = 2000
-    marks: int = 400
-    mixed: int = 20_000
+    marks: int = 512
+    mixed: int = 500
     frequent: int = 60_000
 
 
+def hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(crc32, words), np.int64, len(words))
+
+
 class Gate:
-    """Assigns texts to kinds by their most common words: a mixture of word distributions."""
-
-    def __init__(self, texts: list[bytes], s: Settings):
-        counts = [Counter(t.lower().split()) for t in texts]
-        common = Counter(w for c in counts for w in c).most_common()
-        self.marks = [w for w, _ in sorted(common, key=lambda x: (-x[1], x[0]))[: s.marks]]
-        seen = np.array([[c[w] for w in self.marks] for c in counts], float).reshape(len(texts), len(self.marks))
-        share = np.random.default_rng(5).dirichlet(np.ones(s.kinds), len(texts))
-        for _ in range(40):
-            words = share.T @ seen + 0.1
-            self.odds = np.log(words / words.sum(axis=1, keepdims=True)) if self.marks else np.zeros((s.kinds, 0))
-            self.prior = np.log((share.sum(axis=0) + 1) / (len(texts) + s.kinds))
-            fit = seen @ self.odds.T + self.prior
-            share = np.exp(fit - fit.max(axis=1, keepdims=True))
-            share /= share.sum(axis=1, keepdims=True)
-
-    def __call__(self, counts: Counter) -> int:
-        return int((self.odds @ np.array([counts.get(w, 0) for w in self.marks], float) + self.prior).argmax())
+    """Assigns texts to kinds by their words' hashes: a mixture of word distributions.
+
+    ``met`` has how often any two hashes meet in a text, over all texts; words of one kind meet each other.
+    """
+
+    def __init__(self, met: np.ndarray, s: Settings):
+        self.marks = s.marks
+        met = met + 1e-6
+        met /= met.sum()
+        words = met.sum(axis=1) * np.random.default_rng(5).uniform(0.5, 1.5, (s.kinds, s.marks)) / s.kinds
+        for _ in range(200):
+            share = words.sum(axis=1, keepdims=True)
+            odds = words / share
+            words = words * (odds @ (met / (words.T @ odds))) + 1e-12
+        self.prior = np.log((share[:, 0] + 1e-4) / (share + 1e-4).sum())
+        self.odds = np.log((odds + 1e-6) / (odds + 1e-6).sum(axis=1, keepdims=True))
+
+    def __call__(self, hashed: np.ndarray) -> int:
+        return int((self.odds @ np.bincount(hashed % self.marks, minlength=self.marks) + self.prior).argmax())
 
 
 def spelled(words: list[bytes], kinds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -109,20 +115,36 @@ def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return np.log((np.maximum(ones, 0) + 0.05) / (np.maximum(zeros, 0) + 0.05))
 
 
-def learned_weights(tables: np.ndarray, words: list[bytes], kinds: np.ndarray, s: Settings) -> np.ndarray:
-    """The mixing weights of every gate, moved online by each batch of words."""
-    weights = np.full((s.kinds * PLACES, ORDERS), 0.3)
+def learned_weights(words: DataFrame, tables: np.ndarray, s: Settings) -> np.ndarray:
+    """The mixing weights of every gate, moved online by all words; each task moves its own, and their average counts."""
+    shared = words.sparkSession.sparkContext.broadcast(tables)
     rows = np.arange(ORDERS)[:, None]
-    for rate in (0.02, 0.01, 0.005):
-        for at in range(0, len(words), 500):
-            for _, bit, slots, sets in spelled(words[at : at + 500], kinds[at : at + 500]):
-                bit = bit.astype(np.int64)
-                inputs = log_odds(tables[rows, slots * 2] - (1 - bit), tables[rows, slots * 2 + 1] - bit)
-                guess = 1 / (1 + np.exp(-np.clip((weights[sets].T * inputs).sum(axis=0), -20, 20)))
-                pull = (bit - guess) * inputs
-                for o in range(ORDERS):
-                    weights[:, o] += rate * np.bincount(sets, pull[o], len(weights)) / np.maximum(np.bincount(sets, minlength=len(weights)), 1)
-    return weights
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables, weights = shared.value, np.full((s.kinds * PLACES, ORDERS), 0.3)
+        seen, step = np.zeros(len(weights)), 0
+        for batch in batches:
+            words, kinds = as_bytes(batch.column(1)), batch.column(0).to_numpy().astype(np.int64)
+            at = 0
+            while at < len(words):
+                rate, end = 0.02 / (1 + step / 40), at + int(s.mixed * 1.1 ** min(step, 40))
+                step += 1
+                for _, bit, slots, sets in spelled(words[at:end], kinds[at:end]):
+                    bit = bit.astype(np.float32)
+                    inputs = log_odds(tables[rows, slots * 2] - (1 - bit), tables[rows, slots * 2 + 1] - bit)
+                    guess = 1 / (1 + np.exp(-np.clip((weights[sets].T * inputs).sum(axis=0), -20, 20)))
+                    pull, here = (bit - guess) * inputs, np.bincount(sets, minlength=len(weights))
+                    for o in range(ORDERS):
+                        weights[:, o] += rate * np.bincount(sets, pull[o], len(weights)) / np.maximum(here, 1)
+                    seen += here
+                at = end
+        yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()]), pa.array([seen.tobytes()])], names=["weights", "seen"])
+
+    total, seen = np.full((s.kinds * PLACES, ORDERS), 0.3), np.ones((s.kinds * PLACES, 1))
+    for row in words.select("kind", "word").mapInArrow(learn, "weights binary, seen binary").toLocalIterator():
+        n = np.frombuffer(row.seen)[:, None]
+        total, seen = total + n * np.frombuffer(row.weights).reshape(total.shape), seen + n
+    return total / seen
 
 
 def spelling(odds: np.ndarray, weights: np.ndarray, words: list[bytes], kinds: np.ndarray) -> np.ndarray:
@@ -137,6 +159,40 @@ def spelling(odds: np.ndarray, weights: np.ndarray, words: list[bytes], kinds: n
     return total
 
 
+def summed(df: DataFrame, shape: tuple[int, ...], count: Callable[[np.ndarray, pa.RecordBatch], None]) -> np.ndarray:
+    """The sum of the tables of that shape, one in each task, to which ``count`` adds each batch of ``df``."""
+    chunk = min(CHUNK, math.prod(shape))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            if batch.num_rows:
+                count(total, batch)
+        parts = [(i, p.astype(np.float32).tobytes()) for i, p in enumerate(total.reshape(-1, chunk)) if p.any()]
+        yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in parts], pa.int64()), pa.array([p for _, p in parts], pa.binary())], names=["place", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x, np.float32).astype(float) for x in table["counts"].to_pylist())
+        return pa.table({"place": table["place"][:1], "counts": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+    total = np.zeros((math.prod(shape) // chunk, chunk), np.float32)
+    for row in df.mapInArrow(tally, "place long, counts binary").groupBy("place").applyInArrow(add, "place long, counts binary").toLocalIterator():
+        total[row.place] = np.frombuffer(row.counts, np.float32)
+    return total.reshape(shape)
+
+
+def meetings(texts: DataFrame, s: Settings) -> np.ndarray:
+    """How often two hashes of words meet in a text; a text counts by its length."""
+
+    def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        texts = as_bytes(batch.column(0))
+        for at in range(0, len(texts), 1000):
+            seen = np.array([np.bincount(hashes(t.lower().split()) % s.marks, minlength=s.marks) for t in texts[at : at + 1000]], np.float32)
+            total += seen.T @ (seen / np.maximum(seen.sum(axis=1, keepdims=True), 1))
+
+    return summed(texts.select("text"), (s.marks, s.marks), count)
+
+
 def vocabulary(texts: DataFrame, gate: Callable[[], Gate]) -> DataFrame:
     """Columns kind, word, n (in training texts of that kind) and total (in all training texts), over all texts."""
 
@@ -146,12 +202,11 @@ def vocabulary(texts: DataFrame, gate: Callable[[], Gate]) -> DataFrame:
             seen: dict[int, Counter] = {}
             for text, learn in zip(as_bytes(batch.column(0)), batch.column(1).to_pylist()):
                 words = [*text.lower().split(), END]
-                counts = Counter(words)
-                known = seen.setdefault(kind_of(counts), Counter())
+                known = seen.setdefault(kind_of(hashes(words)), Counter())
                 if learn:
                     known.update(words)
                 else:
-                    for word in counts:
+                    for word in words:
                         known.setdefault(word, 0)
             for kind, known in seen.items():
                 columns = [pa.array([kind] * len(known), pa.int32()), pa.array(list(known), pa.binary()), pa.array(list(known.values()), pa.int64())]
@@ -167,24 +222,10 @@ def vocabulary(texts: DataFrame, gate: Callable[[], Gate]) -> DataFrame:
 def bit_tables(words: DataFrame) -> np.ndarray:
     """The predictors' counts over all words of the training texts; their size is fixed."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((ORDERS, 2 * SLOTS), np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                total += counted_bits(as_bytes(batch.column(1)), batch.column(0).to_numpy().astype(np.int64))
-        parts = [p.astype(np.uint32).tobytes() for p in total.reshape(-1, CHUNK) if p.any()]
-        places = [i for i, p in enumerate(total.reshape(-1, CHUNK)) if p.any()]
-        yield pa.RecordBatch.from_arrays([pa.array(places, pa.int64()), pa.array(parts, pa.binary())], names=["place", "counts"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, np.uint32).astype(np.int64) for x in table["counts"].to_pylist())
-        return pa.table({"place": table["place"][:1], "counts": pa.array([np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()], pa.binary())})
+    def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        total += counted_bits(as_bytes(batch.column(1)), batch.column(0).to_numpy().astype(np.int64))
 
-    parts = words.select("kind", "word").mapInArrow(count, "place long, counts binary")
-    tables = np.zeros((ORDERS * 2 * SLOTS // CHUNK, CHUNK), np.int64)
-    for row in parts.groupBy("place").applyInArrow(add, "place long, counts binary").collect():
-        tables[row.place] = np.frombuffer(row.counts, np.uint32)
-    return tables.reshape(ORDERS, 2 * SLOTS)
+    return summed(words.select("kind", "word"), (ORDERS, 2 * SLOTS), count)
 
 
 def score_texts(df: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", settings: Settings = Settings()) -> DataFrame:
@@ -200,8 +241,8 @@ def score_texts(df: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
     """
     s, context = settings, df.sparkSession.sparkContext
     texts = df.select(column(id_col).alias("id"), column(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    sample = texts.where("learn").select("text").orderBy(F.xxhash64("text"), "text").limit(s.sample).collect()
-    gate = context.broadcast(Gate([(r.text or "").encode() for r in sample], s))
+    training = texts.where("learn")
+    gate = context.broadcast(Gate(meetings(training, s), s))
     known = written(vocabulary(texts, lambda: gate.value), "vocabulary")
 
     sizes = known.groupBy("kind").agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("types")).collect()
@@ -211,8 +252,7 @@ def score_texts(df: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
     train_tokens = int(tokens.sum())
     distinct = known.where("total > 0").select(F.count_distinct("word")).first()[0] if train_tokens else 0
     tables = bit_tables(known.where("n > 0"))
-    mixed = known.where("n > 0").select("kind", "word").orderBy(F.xxhash64("word"), "kind").limit(s.mixed).collect()
-    weights = learned_weights(tables, [bytes(r.word) for r in mixed], np.array([r.kind for r in mixed], np.int64), s)
+    weights = learned_weights(known.where("n > 0"), tables, s)
     model = context.broadcast((log_odds(tables[:, ::2], tables[:, 1::2]).astype(np.float32), weights, tokens, types))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,9 +277,9 @@ def score_texts(df: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
         for batch in batches:
             out = []
             for text in as_bytes(batch.column(2)):
-                counts = Counter(text.lower().split())
-                counts[END] = 1
-                kind = kind_of(counts)
+                tokens = [*text.lower().split(), END]
+                counts, hashed = Counter(tokens), hashes(tokens)
+                kind = kind_of(hashed)
                 here, rest = by_kind[kind], []
                 n_known, base, score = 0, 0.0, float(kind_of.prior[kind]) / math.log(10)
                 for word, n in counts.items():
