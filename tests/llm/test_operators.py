@@ -220,6 +220,17 @@ def test_rare_languages_keep_their_kind_beside_many_copies(spark):
     assert not kinds[0] & kinds[1]
 
 
+def test_word_order_counts(spark):
+    def walk(start: int) -> list[str]:
+        return [WORDS[(start + 7 * i) % len(WORDS)] for i in range(30)]
+
+    rows = [(i, " ".join(walk(i))) for i in range(300)] + [(300, " ".join(walk(5))), (301, " ".join(walk(5)[::-1]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in language_model.score_texts(table, F.col("doc_id") < 300).collect()}
+    assert abs(got[300].base_score - got[301].base_score) < 1e-6
+    assert got[300].score > got[301].score + 10
+
+
 def test_pages(spark):
     body = "<p>Long &amp; plain   text. </p>" * 8
     page = f"<nav><a>Menu</a></nav><div class='ad'>Buy</div><article><h1>Title</h1>{body}<p>End<br>here</article><footer>Foot</footer>"

@@ -9,9 +9,13 @@ The weights are learned online on words whose own counts are left out, in all
 tasks at once, and averaged.
 
 A word's spelled probability is refined by what the corpus says of it: the more
-often it was counted in texts of that kind, the more its count decides.  No
-context reaches beyond a word, so each distinct word is spelled once and a text
-is a sum over its words.
+often it was counted in texts of that kind, the more its count decides.  So far
+nothing depends on other words, and each distinct word is spelled once.
+
+Order counts through the word before.  Every word has a code of a few bits, its
+hash; over the running text it is counted which codes follow which words.  These
+counts and the code's own frequency are mixed bit by bit as above, and a word's
+probability is multiplied by what the word before makes of its code's.
 
 Frequent words, a bounded number, are looked up in the tasks; the rest meet
 their counts in a shuffle, in which no word is frequent.
@@ -42,6 +46,8 @@ PLACES = 8
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 END = b""  # the end of a text counts as a word without letters
 SPACE = 0x20  # closes each word, so spellings are prefix-free
+CODES = 1 << 8  # what is foretold of a word by the one before
+BEFORE = 1 << 11  # the words before are told apart by so many hashes
 
 
 @dataclass(frozen=True)
@@ -193,6 +199,64 @@ def meetings(texts: DataFrame, s: Settings) -> np.ndarray:
     return summed(texts.select("text"), (s.marks, s.marks), count)
 
 
+def successions(texts: DataFrame, gate: Callable[[], Gate], s: Settings) -> np.ndarray:
+    """How often each code follows each word's hash, for every kind of text; a text's end comes before its first word."""
+
+    def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        kind_of, flat = gate(), total.reshape(s.kinds, -1)
+        places: list[list[np.ndarray]] = [[] for _ in range(s.kinds)]
+        for text in as_bytes(batch.column(0)):
+            hashed = hashes([*text.lower().split(), END])
+            places[kind_of(hashed)].append(succession(hashed))
+        for kind, found in enumerate(places):
+            if found:
+                flat[kind] += np.bincount(np.concatenate(found), minlength=flat.shape[1])
+
+    return summed(texts.select("text"), (s.kinds, BEFORE, CODES), count)
+
+
+def succession(hashed: np.ndarray) -> np.ndarray:
+    """For each word of a text and its end, the place of the word before and its own code in a kind's table."""
+    return (np.roll(hashed, 1) >> 8) % BEFORE * CODES + hashed % CODES
+
+
+def foretold(counts: np.ndarray, tokens: np.ndarray, types: np.ndarray) -> np.ndarray:
+    """log10 of the factor by which the word before changes a code's probability, per kind, word before and code.
+
+    The code's bits are decided one by one.  How far the word before is
+    trusted depends on how often it was seen there, and is learned on all the
+    counted words, each with its own count left out.
+    """
+    gain = np.zeros(counts.shape, np.float32)
+    for kind, seen in enumerate(counts):
+        alone = (seen.sum(axis=0, dtype=float) + types[kind] / CODES) / (tokens[kind] + types[kind])
+        width = CODES
+        while width > 1:
+            zeros, ones = np.moveaxis(seen.reshape(BEFORE, -1, 2, width // 2).sum(axis=3, dtype=float), 2, 0)
+            share = alone.reshape(-1, 2, width // 2).sum(axis=2)
+            one = np.broadcast_to(share[:, 1] / share.sum(axis=1), ones.shape)
+
+            def told(zeros: np.ndarray, ones: np.ndarray, one: np.ndarray) -> np.ndarray:
+                return np.log((np.maximum(ones, 0) / one + 4) / (np.maximum(zeros, 0) / (1 - one) + 4))
+
+            met = zeros + ones > 0
+            n0, n1, p = zeros[met], ones[met], one[met]
+            own, sets = np.log(p / (1 - p)), np.log2(n0 + n1).astype(np.int64)
+            after_zero, after_one = told(n0 - 1, n1, p), told(n0, n1 - 1, p)
+            trust = np.full(64, 0.5)
+            for _ in range(6):
+                miss0, miss1 = 1 / (1 + np.exp(-own - trust[sets] * after_zero)), 1 / (1 + np.exp(own + trust[sets] * after_one))
+                pull = n1 * miss1 * after_one - n0 * miss0 * after_zero
+                bend = n1 * miss1 * (1 - miss1) * after_one**2 + n0 * miss0 * (1 - miss0) * after_zero**2
+                trust = np.clip(trust + np.bincount(sets, pull, 64) / (np.bincount(sets, bend, 64) + 1), 0, 2)
+            mixed = np.log(one / (1 - one)) + trust[np.log2(zeros + ones + 1).astype(np.int64)] * told(zeros, ones, one)
+            place = gain[kind].reshape(BEFORE, -1, 2, width // 2)
+            place[:, :, 0] -= (np.logaddexp(0, mixed) + np.log(1 - one))[:, :, None] / math.log(10)
+            place[:, :, 1] -= (np.logaddexp(0, -mixed) + np.log(one))[:, :, None] / math.log(10)
+            width //= 2
+    return gain
+
+
 def vocabulary(texts: DataFrame, gate: Callable[[], Gate]) -> DataFrame:
     """Columns kind, word, n (in training texts of that kind) and total (in all training texts), over all texts."""
 
@@ -253,6 +317,7 @@ def score_texts(df: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
     distinct = known.where("total > 0").select(F.count_distinct("word")).first()[0] if train_tokens else 0
     tables = bit_tables(known.where("n > 0"))
     weights = learned_weights(known.where("n > 0"), tables, s)
+    after = context.broadcast(foretold(successions(training, lambda: gate.value, s), tokens, types).reshape(s.kinds, -1))
     model = context.broadcast((log_odds(tables[:, ::2], tables[:, 1::2]).astype(np.float32), weights, tokens, types))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,7 +334,7 @@ def score_texts(df: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
     frequent = context.broadcast({(r.kind, bytes(r.word)): (r.total, math.log10(r.total + 1), r.score) for r in top})
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind_of, table = gate.value, frequent.value
+        kind_of, table, following = gate.value, frequent.value, after.value
         row = TaskContext.get().partitionId() << 40
         by_kind: list[dict] = [{} for _ in range(s.kinds)]
         for (kind, word), value in table.items():
@@ -282,6 +347,7 @@ def score_texts(df: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
                 kind = kind_of(hashed)
                 here, rest = by_kind[kind], []
                 n_known, base, score = 0, 0.0, float(kind_of.prior[kind]) / math.log(10)
+                score += float(following[kind][succession(hashed)].sum(dtype=float))
                 for word, n in counts.items():
                     if word in here:
                         total, one, own = here[word]
