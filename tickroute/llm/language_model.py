@@ -147,7 +147,7 @@ def learned_weights(words: DataFrame, tables: np.ndarray, s: Settings) -> np.nda
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()]), pa.array([seen.tobytes()])], names=["weights", "seen"])
 
     total, seen = np.full((s.kinds * PLACES, ORDERS), 0.3), np.ones((s.kinds * PLACES, 1))
-    for row in words.select("kind", "word").mapInArrow(learn, "weights binary, seen binary").toLocalIterator():
+    for row in words.select("kind", "word").mapInArrow(learn, "weights binary, seen binary").collect():
         n = np.frombuffer(row.seen)[:, None]
         total, seen = total + n * np.frombuffer(row.weights).reshape(total.shape), seen + n
     return total / seen
@@ -182,7 +182,7 @@ def summed(df: DataFrame, shape: tuple[int, ...], count: Callable[[np.ndarray, p
         return pa.table({"place": table["place"][:1], "counts": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
     total = np.zeros((math.prod(shape) // chunk, chunk), np.float32)
-    for row in df.mapInArrow(tally, "place long, counts binary").groupBy("place").applyInArrow(add, "place long, counts binary").toLocalIterator():
+    for row in df.mapInArrow(tally, "place long, counts binary").groupBy("place").applyInArrow(add, "place long, counts binary").collect():
         total[row.place] = np.frombuffer(row.counts, np.float32)
     return total.reshape(shape)
 
