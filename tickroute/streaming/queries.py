@@ -7,13 +7,18 @@ a recording endpoint, and returns the tables the run wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickroute.catalog import read_lanes, table_path
+from tickroute.catalog import read_envelopes, read_lanes, read_table, table_path
 from tickroute.lanes import PREDICT, TUNE, lane_by_name
 from tickroute.schema import ENVELOPE_COLUMNS, REJECT_SCHEMA, REQUEST_COLUMNS, REQUEST_SCHEMA
 from tickroute.sinks.http import RecordingTransport
+from tickroute.sources.arrivals import Arrivals
 from tickroute.sources.envelopes import replay_stream
+from tickroute.streaming.arrival_lane import ArrivalLane, drain
 from tickroute.streaming.jobs import delivered_requests, quarantined, replay_lanes
 from tickroute.streaming.lane_job import FAIL, QUARANTINE
 from tickroute.workspace import new_run_dir, read_written
@@ -53,6 +58,18 @@ def dual_lane_job(spark: SparkSession, root: str) -> DataFrame:
     return delivered_requests(spark, f"{run}/out", lanes)
 
 
+def live_arrival_lanes(spark: SparkSession, root: str) -> DataFrame:
+    """Both lanes live over the archive as it arrived: each posts, once per interval,
+    the bars that came in during it, and each bar once."""
+    run = new_run_dir(spark, "live_arrivals")
+    arrivals = Arrivals.lay_out(read_envelopes(spark, root), read_table(spark, root, "archive_slices"), f"{run}/arrivals")
+    lanes = [ArrivalLane(lane, f"{run}/out", f"{run}/checkpoints/{lane.name}", RecordingTransport())
+             for lane in read_lanes(spark, root)]
+    drain([lane.replay(spark, arrivals) for lane in lanes])
+    sent = reduce(DataFrame.unionByName, [lane.sent(spark) for lane in lanes])
+    return sent.select("lane", F.col("batch_id").alias("arrival_batch"), "key", "url", "n_records", "body")
+
+
 def dispatch_log(spark: SparkSession, root: str) -> DataFrame:
     """The audit table of dispatched requests, one row per request, true lane."""
     return dual_lane_job(spark, root).select(*REQUEST_COLUMNS)
