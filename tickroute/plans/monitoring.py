@@ -18,6 +18,7 @@ from tickroute.plans.common import lane_records
 from tickroute.schema import OUTCOME_DROPPED, OUTCOME_OK, RECORD_KEY
 
 NO_TIMESTAMP = -1
+SKETCH_ITEMS = 10_000
 
 
 def lane_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -194,19 +195,22 @@ def approx_distinct_keys_per_minute(spark: SparkSession, root: str, rsd: float =
 
 
 def approx_heavy_keys_per_hour(spark: SparkSession, root: str, min_share: float = 0.05) -> DataFrame:
-    """Keys carrying at least ``min_share`` of a lane's ok bars in an hour.
+    """Keys that carry about ``min_share`` of a lane's ok bars in an hour, or more.
 
-    Counts are combined map-side per (lane, hour, key), so memory per task
-    is bounded by the distinct keys it sees, not by the number of bars.
+    A frequency sketch per lane and hour stands for the counts of all keys.
+    Sketches merge before the shuffle and hold at most ``SKETCH_ITEMS`` keys
+    however many there are.  A sketch that is full is off by a few
+    ten-thousandths of the hour's bars, so no key at ``min_share`` is missed and
+    none below four fifths of it is listed.
     """
     bars, lanes = _ok_bars(spark, root, ["key", "batch_id"], batched=True)
     start = batch_start_ms(F.col("batch_id"), lane_case(lanes, lambda lane: F.lit(lane.interval_ms).cast("bigint")))
-    hourly = bars.withColumn("hour", F.timestamp_millis(truncate_ms(start, HOUR_MS)))
-    per_key = hourly.groupBy("lane", "hour", "key").agg(F.count(F.lit(1)).alias("n"))
-    totals = per_key.groupBy("lane", "hour").agg(F.sum("n").alias("total"))
+    listed = 0.9 * min_share
+    hourly = bars.groupBy("lane", F.timestamp_millis(truncate_ms(start, HOUR_MS)).alias("hour")).agg(
+        F.expr(f"approx_top_k(key, {int(1 / listed) + 1}, {SKETCH_ITEMS})").alias("top"), F.count("*").alias("total")
+    )
     return (
-        per_key.join(totals, ["lane", "hour"])
-        .withColumn("est_share", F.col("n") / F.col("total"))
-        .where(F.col("est_share") >= min_share)
-        .select("lane", "hour", "key", "est_share")
+        hourly.select("lane", "hour", "total", F.inline("top"))
+        .select("lane", "hour", F.col("item").alias("key"), (F.col("count") / F.col("total")).alias("est_share"))
+        .where(F.col("est_share") >= listed)
     )

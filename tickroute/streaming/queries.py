@@ -19,6 +19,7 @@ from tickroute.sinks.http import RecordingTransport
 from tickroute.sources.arrivals import Arrivals
 from tickroute.sources.envelopes import replay_stream
 from tickroute.streaming.arrival_lane import ArrivalLane, drain
+from tickroute.streaming.history import BarHistory
 from tickroute.streaming.jobs import delivered_requests, quarantined, replay_lanes
 from tickroute.streaming.lane_job import FAIL, QUARANTINE
 from tickroute.workspace import new_run_dir, read_written
@@ -70,6 +71,14 @@ def live_arrival_lanes(spark: SparkSession, root: str) -> DataFrame:
     return sent.select("lane", F.col("batch_id").alias("arrival_batch"), "key", "url", "n_records", "body")
 
 
+def latest_bar_history(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of every bar per lane, key and date, kept by a stream over the archive."""
+    run = new_run_dir(spark, "bar_history")
+    history = BarHistory(read_lanes(spark, root), f"{run}/out", f"{run}/checkpoints/history")
+    history.start(replay_stream(spark, table_path(root, "envelopes"))).awaitTermination()
+    return history.table(spark)
+
+
 def dispatch_log(spark: SparkSession, root: str) -> DataFrame:
     """The audit table of dispatched requests, one row per request, true lane."""
     return dual_lane_job(spark, root).select(*REQUEST_COLUMNS)
