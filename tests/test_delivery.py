@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 import os
+from datetime import timezone
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
+from test_reports import _ts
 
 from tickroute.catalog import read_lanes, read_outages
+from tickroute.lanes import standard_lanes
 from tickroute.plans.common import requests
-from tickroute.plans.delivery import receipts_against_outages, retry_failed
+from tickroute.plans.delivery import catch_up_recovered_hosts, merged_outage_windows, receipts_against_outages, retry_failed
+from tickroute.schema import ENVELOPE_SCHEMA
+from tickroute.sources.envelopes import replay_stream
+from tickroute.streaming.event_time import EventTimeLane
 from tickroute.streaming.queries import tune_lane_event_time
+from tickroute.workspace import new_run_dir
 
 INTERVAL = {"predict": 1000, "tune": 4000}
 
 
+def _ms(ts):
+    return round(ts.replace(tzinfo=timezone.utc).timestamp() * 1000)
+
+
 def _outages(root):
     t = pq.read_table(os.path.join(root, "host_outages.parquet"))
     ms = {c: [None if x is None else x // 1000 for x in pc.cast(t[c], pa.int64()).to_pylist()]
@@ -59,11 +69,42 @@ def test_receipts_follow_outages_and_retries(spark, data_dir):
         assert (r.error is None) == (r.status == 200)
 
 
-def test_event_time_lane_sends_closed_windows_once(spark, data_dir):
+def test_event_time_lane_sends_each_window_once(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     got = tune_lane_event_time(spark, root, delay_ms=60_000)
-    env = spark.read.parquet(os.path.join(root, "envelopes.parquet"))
-    top = env.where("timestampType != -1").agg(F.max(F.unix_millis("timestamp"))).first()[0]
-    closed = requests(spark, root, "tune").where((F.col("batch_id") + 1) * 4000 <= top - 60_000)
-    assert got.count() == closed.count()
-    assert got.exceptAll(closed).count() == 0
+    # records without a time have no window to wait for: they are late
+    want = requests(spark, root, "tune").where("batch_id >= 0")
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+
+
+def test_records_behind_the_watermark_go_to_the_late_table(spark):
+    (_, tune) = standard_lanes(["quotes"], "p-", "t-")
+    run = new_run_dir(spark, "event_time_test")
+    job = EventTimeLane(tune, f"{run}/out", f"{run}/checkpoint", delay_ms=10_000)
+
+    def land(*seconds_and_offsets):  # made-up bars
+        rows = [(bytearray(b"7"), bytearray(b"mon 1 2 3 4 5"), "quotes_tune", 0, offset, _ts(1000 * s), 1) for s, offset in seconds_and_offsets]
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run}/landed")
+        job.start(replay_stream(spark, f"{run}/landed")).awaitTermination()
+
+    land((100, 0), (101, 1), (130, 2))
+    assert [(r.batch_id, r.n_records) for r in job.sent(spark).collect()] == [(25, 2)]
+    land((102, 3), (128, 4), (129, 5), (160, 6))
+    assert sorted((r.batch_id, r.n_records) for r in job.sent(spark).collect()) == [(25, 2), (32, 3)]
+    assert [r.offset for r in job.late_records(spark.read.parquet(f"{run}/landed")).collect()] == [3]
+
+
+def test_hosts_are_sent_what_they_missed_when_they_recover(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    final = retry_failed(receipts_against_outages(spark, root), read_outages(spark, root), read_lanes(spark, root)).collect()
+    windows = [(w.lane, w.key, _ms(w.starts_at), w.ends_at and _ms(w.ends_at)) for w in merged_outage_windows(spark, root).collect()]
+    missed = {}
+    for r in final:
+        t = (r.batch_id + 1) * INTERVAL[r.lane] + (r.attempts - 1) * 60_000
+        for lane, key, start, end in windows:
+            if r.status != 200 and (lane, key) == (r.lane, r.key) and end and start <= t < end:
+                missed.setdefault((lane, key, end, r.url), []).append((r.batch_id, r.n_records, r.body))
+    want = [(*host, len(rows), sum(r[1] for r in rows), "[" + ",".join(r[2][1:-1] for r in sorted(rows)) + "]") for host, rows in missed.items()]
+    got = catch_up_recovered_hosts(spark, root)
+    assert want and sorted((r[0], r[1], _ms(r[2]), *r[3:]) for r in got.collect()) == sorted(want)

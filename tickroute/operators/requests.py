@@ -12,6 +12,8 @@ separate de-duplication shuffle.  The partial ``collect_list`` runs map-side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +29,13 @@ GROUP_KEY = ["lane", "batch_id", "key"]
 def group_requests(bars: DataFrame, lanes: list[Lane]) -> DataFrame:
     """Requests from ``request_bars`` rows: one row per non-empty group."""
     item = F.struct(*[F.col(c) for c in RECORD_KEY], F.col("bar_json"))
-    grouped = bars.groupBy(*GROUP_KEY).agg(F.collect_list(item).alias("items"))
-    ordered = grouped.withColumn("items", F.sort_array("items"))
+    return render_requests(bars.groupBy(*GROUP_KEY).agg(F.collect_list(item).alias("items")), lanes)
+
+
+def render_requests(groups: DataFrame, lanes: list[Lane], keep: Sequence[str] = ()) -> DataFrame:
+    """Requests from gathered groups: lane, batch_id, key and ``items``, structs of
+    record key and ``bar_json`` in any order and with copies; ``keep`` names further columns."""
+    ordered = groups.withColumn("items", F.sort_array("items"))
     # copies are neighbours now, so one comparison each finds them
     first = F.filter("items", lambda x, i: (i == 0) | (x != F.get("items", i - 1)))
     return ordered.withColumn("items", first).select(
@@ -38,6 +45,7 @@ def group_requests(bars: DataFrame, lanes: list[Lane]) -> DataFrame:
         url_expr(lanes).alias("url"),
         F.size("items").cast("bigint").alias("n_records"),
         json_array(F.col("items.bar_json")).alias("body"),
+        *keep,
     )
 
 

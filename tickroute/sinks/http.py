@@ -75,8 +75,9 @@ class RecordingTransport:
 class ScriptedTransport:
     """An endpoint whose answer per request is given in a column of the request.
 
-    ``status_col`` holds the status the host answers with; null means no
-    answer.  Used to replay delivery against a known history of host faults.
+    ``status_col`` holds the status the host answers with, or a list of them,
+    one for each attempt; null means no answer.  Used to replay delivery against
+    a known history of host faults.
     """
 
     def __init__(self, status_col: str):
@@ -84,6 +85,8 @@ class ScriptedTransport:
 
     def post(self, url: str, body: bytes, content_type: str, timeout_s: float, row: dict) -> Response:
         status = row.get(self.status_col)
+        if isinstance(status, list):
+            status = status.pop(0)
         if status is None:
             return Response(None, NO_ANSWER)
         status = int(status)
@@ -114,10 +117,11 @@ def deliver(
     transport,
     timeout_s: float = 10.0,
     max_in_flight: int = 16,
-    max_attempts: int = 1,
+    max_attempts: int | str = 1,
     keep_columns: list[str] | None = None,
 ) -> DataFrame:
-    """Post every request once (retrying up to ``max_attempts`` on failure).
+    """Post every request once (retrying up to ``max_attempts`` on failure, a
+    number or the name of a column that holds one).
 
     Returns the request columns (plus ``keep_columns``) with ``status``,
     ``error`` and ``attempts``; with a recording transport also ``method``
@@ -128,13 +132,15 @@ def deliver(
     keep = list(REQUEST_COLUMNS) + [c for c in (keep_columns or []) if c not in REQUEST_COLUMNS]
     extra = [c for c in requests.columns if c not in keep]
     needed = keep + [c for c in extra if isinstance(transport, ScriptedTransport) and c == transport.status_col]
+    own_limit = isinstance(max_attempts, str)
+    needed += [max_attempts] * (own_limit and max_attempts not in needed)
     src = requests.select(*needed)
     in_fields = [f for f in src.schema.fields if f.name in keep]
     wire = bool(getattr(transport, "records_wire", False))
     out_schema = T.StructType(in_fields + RECEIPT_FIELDS + (WIRE_FIELDS if wire else []))
 
     concurrent = bool(getattr(transport, "concurrent", False))
-    row_cols = ["url", "body"] + [c for c in needed if c not in keep]
+    row_cols = ["url", "body"] + [c for c in needed if c not in keep or c == max_attempts]
     arrow_schema = _arrow_schema(out_schema)
 
     def post_all(batches):
@@ -148,7 +154,8 @@ def deliver(
                     body = (row["body"] or "").encode("utf-8")
                     attempts = 0
                     resp = Response(None, NO_ANSWER)
-                    while attempts < max_attempts:
+                    limit = row[max_attempts] if own_limit else max_attempts
+                    while attempts < limit:
                         attempts += 1
                         resp = transport.post(row["url"], body, CONTENT_TYPE, timeout_s, row)
                         if resp.status == 200:

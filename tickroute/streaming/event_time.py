@@ -1,48 +1,50 @@
 """A lane on event-time windows: close windows on record time, divert late records.
 
-Instead of re-sending a group whenever more of its records arrive, this job
-sends each (window, key) request once, when the window is closed by the
-watermark, and writes records that arrive after their window closed to a
-``late`` side table.
-
-The watermark after epoch N is the largest record time seen in epochs up to
-N minus ``delay_ms``; it is kept as one row per epoch (the epoch's largest
-record time), so it survives restarts and a replayed epoch sees the same
-value.  In epoch N:
-
-* records whose window ended at or before the watermark of epoch N-1 are
-  late and go to the side table;
-* the others are staged (partitioned by hour of window start and epoch);
-* windows ending in (watermark N-1, watermark N] close, and their requests are
-  built from the staged bars of the hours concerned, written to the audit
-  folder and posted.
-
-Records without a broker time carry -1 ms; they are late as soon as any
-timed record has been seen.
+Instead of sending a group again whenever more of its records arrive, this job
+sends each (window, key) request once, when Spark's watermark has passed the end
+of the window.  The watermark trails the newest record time by ``delay_ms``; it
+and the open windows live in the query's checkpoint.
+
+Bars that come after their window was closed are in no request.
+:meth:`EventTimeLane.late_records` finds them by comparing the records with what
+was sent.  Records without a broker time carry -1 ms, before any watermark, so
+they are always late.
+
+A live stream leaves its newest windows open.  When a bounded input has ended,
+:func:`end_of_input` closes them: a heartbeat, an empty message that the lane
+drops, dated after all else.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tickroute.functions.timebucket import HOUR_MS, batch_start_ms, epoch_ms, truncate_ms
+from tickroute.functions.timebucket import floor_div
 from tickroute.lanes import Lane
-from tickroute.operators.records import envelope_of, validate
-from tickroute.operators.requests import group_requests
-from tickroute.schema import OUTCOME_DROPPED, OUTCOME_OK, RECORD_KEY, REQUEST_COLUMNS
+from tickroute.operators.records import request_bars, typed_bars, validate, with_bar_json
+from tickroute.operators.requests import render_requests
+from tickroute.schema import ENVELOPE_SCHEMA, RECORD_KEY, REQUEST_COLUMNS
 from tickroute.sinks.http import deliver
 from tickroute.sources.envelopes import require_timestamps, select_topics
-from tickroute.streaming.lane_job import _write_epoch, request_bars_from_checked
-from tickroute.workspace import read_written
+from tickroute.streaming.lane_job import _write_epoch
 
-NO_WATERMARK = -(2**62)
+LAST_INSTANT = datetime(9999, 12, 31, tzinfo=timezone.utc)
+
+
+def end_of_input(spark: SparkSession, topic: str) -> DataFrame:
+    """One heartbeat on ``topic``, later than any record, as an envelope."""
+    return spark.createDataFrame([(bytearray(b"0"), bytearray(), topic, 0, -1, LAST_INSTANT, 1)], ENVELOPE_SCHEMA)
 
 
 @dataclass
-class EventTimeLaneJob:
+class EventTimeLane:
+    """``out_dir`` gets ``sent``, the requests with the records they carry, and ``receipts``."""
+
     lane: Lane
     out_dir: str
     checkpoint_dir: str
@@ -52,76 +54,45 @@ class EventTimeLaneJob:
     def table(self, name: str) -> str:
         return f"{self.out_dir}/{name}/lane={self.lane.name}"
 
-    def _watermark(self, spark, before_epoch: int) -> int:
-        maxes = read_written(spark, self.table("max_time"))
-        if maxes is None:
-            return NO_WATERMARK
-        top = maxes.where(F.col("epoch") < before_epoch).agg(F.max("max_ms")).first()[0]
-        return NO_WATERMARK if top is None else int(top) - self.delay_ms
-
-    def process(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
+    def start(self, source: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+        """Follow a stream of envelopes; by default until all that is there now is taken in."""
         lanes = [self.lane]
-        iv = self.lane.interval_ms
-        checked = validate(require_timestamps(select_topics(batch, self.lane.topics)), lanes).persist()
-        try:
-            bad = checked.where(~F.col("outcome").isin(OUTCOME_OK, OUTCOME_DROPPED))
-            rejects = bad.select(*envelope_of(bad), "lane", F.col("outcome").alias("reason"))
-            _write_epoch(rejects.distinct(), self.table("rejects"), epoch_id)
-
-            wm_before = self._watermark(spark, epoch_id)
-            top = checked.where(F.col("timestampType") != -1).agg(F.max(epoch_ms(F.col("timestamp")))).first()[0]
-            _write_epoch(spark.createDataFrame([(top,)], "max_ms bigint"), self.table("max_time"), epoch_id)
-            wm_after = max(wm_before, NO_WATERMARK if top is None else int(top) - self.delay_ms)
-
-            bars = request_bars_from_checked(checked, lanes).withColumn(
-                "window_end_ms", batch_start_ms(F.col("batch_id"), iv) + F.lit(iv)
-            ).withColumn("hour_ms", truncate_ms(batch_start_ms(F.col("batch_id"), iv), HOUR_MS))
-            is_late = F.col("window_end_ms") <= F.lit(wm_before)
-            late = checked.join(bars.where(is_late).select(*RECORD_KEY), RECORD_KEY, "left_semi")
-            _write_epoch(late.select(*envelope_of(late), "lane"), self.table("late"), epoch_id)
-            on_time = bars.where(~is_late)
-            if on_time.take(1):
-                _write_epoch(on_time, self.table("bars"), epoch_id, partition_cols=["hour_ms"])
-            self._close(spark, epoch_id, wm_before, wm_after)
-        finally:
-            checked.unpersist()
-
-    def _close(self, spark, epoch_id: int, wm_before: int, wm_after: int) -> None:
-        """Build and post the requests of the windows ending in (wm_before, wm_after]."""
-        iv = self.lane.interval_ms
-        staged = read_written(spark, self.table("bars"))
-        if staged is None or wm_after <= wm_before:
-            return
-        lo_hour = (max(wm_before, -(2**40)) // HOUR_MS) * HOUR_MS - HOUR_MS
-        closing = staged.where(
-            (F.col("epoch") <= epoch_id)
-            & (F.col("hour_ms") >= F.lit(lo_hour)) & (F.col("hour_ms") <= F.lit(wm_after))
-            & (F.col("window_end_ms") > F.lit(wm_before)) & (F.col("window_end_ms") <= F.lit(wm_after))
-        ).withColumn("lane", F.lit(self.lane.name))
-        reqs = group_requests(closing, [self.lane]).select(*REQUEST_COLUMNS).withColumn(
-            "hour_ms", truncate_ms(batch_start_ms(F.col("batch_id"), iv), HOUR_MS)
-        )
-        _write_epoch(reqs, self.table("audit"), epoch_id, partition_cols=["hour_ms"])
-        audit = read_written(spark, self.table("audit"))
-        if self.transport is not None and audit is not None:
-            sent = audit.where(F.col("epoch") == epoch_id)
-            receipts = deliver(sent.select(*REQUEST_COLUMNS), self.transport)
-            _write_epoch(receipts, self.table("receipts"), epoch_id)
-
-    def close_open_windows(self, spark) -> None:
-        """Send what is still open when a bounded input has ended."""
-        epochs = read_written(spark, self.table("max_time"))
-        last = None if epochs is None else epochs.agg(F.max("epoch")).first()[0]
-        if last is not None:
-            self._close(spark, last + 1, self._watermark(spark, last + 1), 2**62)
-
-    def start(self, source: DataFrame, trigger: dict | None = None):
+        records = require_timestamps(select_topics(source, self.lane.topics)).withWatermark("timestamp", f"{self.delay_ms} milliseconds")
+        bars = with_bar_json(typed_bars(validate(records, lanes), lanes), lanes)
+        window = F.window("timestamp", f"{self.lane.interval_ms} milliseconds")
+        closed = bars.groupBy(window, "key").agg(F.collect_list(F.struct(*RECORD_KEY, "bar_json")).alias("items"))
         return (
-            select_topics(source, self.lane.topics)
-            .writeStream.queryName(f"lane_{self.lane.name}_event_time")
+            closed.writeStream.queryName(f"lane_{self.lane.name}_event_time")
+            .outputMode("append")
             .option("checkpointLocation", self.checkpoint_dir)
-            .foreachBatch(self.process)
+            .foreachBatch(self._send)
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
+
+    def _send(self, closed: DataFrame, epoch_id: int) -> None:
+        """Write and post the requests of the windows that one micro-batch closed."""
+        batch_id = floor_div(F.unix_millis("window.start"), self.lane.interval_ms)
+        groups = closed.select(F.lit(self.lane.name).alias("lane"), batch_id.alias("batch_id"), "key", "items")
+        carried = F.transform("items", lambda x: F.struct(*[x[c].alias(c) for c in RECORD_KEY]))
+        _write_epoch(render_requests(groups.withColumn("records", carried), [self.lane], ["records"]), self.table("sent"), epoch_id)
+        if self.transport is not None:
+            written = self.sent(closed.sparkSession).where(F.col("epoch") == epoch_id)
+            _write_epoch(deliver(written.select(*REQUEST_COLUMNS), self.transport), self.table("receipts"), epoch_id)
+
+    def sent(self, spark: SparkSession) -> DataFrame:
+        """The requests of all closed windows, with the ``records`` they carry."""
+        records = "array<struct<topic string, partition int, offset long>>"
+        schema = f"lane string, batch_id long, key int, url string, n_records long, body string, records {records}, epoch long"
+        return spark.read.schema(schema).parquet(self.table("sent"))
+
+    def late_records(self, envelopes: DataFrame) -> DataFrame:
+        """The lane's ok bars that no request carries although their window is closed.
+
+        ``envelopes`` holds the records that the job has taken in.
+        """
+        sent = self.sent(envelopes.sparkSession)
+        last = sent.agg(F.max("batch_id").alias("last_closed"))  # one row
+        bars = request_bars(select_topics(envelopes, self.lane.topics), [self.lane]).distinct()
+        missing = bars.join(sent.select(F.inline("records")), RECORD_KEY, "left_anti")
+        return missing.join(F.broadcast(last), F.col("batch_id") <= F.col("last_closed")).drop("last_closed")

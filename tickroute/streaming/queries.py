@@ -19,10 +19,11 @@ from tickroute.sinks.http import RecordingTransport
 from tickroute.sources.arrivals import Arrivals
 from tickroute.sources.envelopes import replay_stream
 from tickroute.streaming.arrival_lane import ArrivalLane, drain
+from tickroute.streaming.event_time import EventTimeLane, end_of_input
 from tickroute.streaming.history import BarHistory
 from tickroute.streaming.jobs import delivered_requests, quarantined, replay_lanes
 from tickroute.streaming.lane_job import FAIL, QUARANTINE
-from tickroute.workspace import new_run_dir, read_written
+from tickroute.workspace import new_run_dir
 
 
 def _run(spark: SparkSession, root: str, lane_names, on_malformed=QUARANTINE, job="lanes"):
@@ -144,15 +145,17 @@ def restart_after_stop(spark: SparkSession, root: str, files_per_batch: int = 4,
 
 
 def tune_lane_event_time(spark: SparkSession, root: str, delay_ms: int = 60_000) -> DataFrame:
-    """The tune lane on event-time 4 s windows closed by a watermark; each
-    closed window's request is sent once and late records go to a side table."""
-    from tickroute.streaming.event_time import EventTimeLaneJob
-
+    """The tune lane on event-time 4 s windows closed by a watermark: each window's
+    request is sent once, and late records go to a side table."""
     lane = lane_by_name(read_lanes(spark, root), TUNE)
     run = new_run_dir(spark, "tune_event_time")
-    job = EventTimeLaneJob(lane, f"{run}/out", f"{run}/checkpoints/tune", delay_ms,
-                           transport=RecordingTransport())
-    job.start(replay_stream(spark, table_path(root, "envelopes"))).awaitTermination()
-    job.close_open_windows(spark)
-    sent = read_written(spark, job.table("audit"))
-    return spark.createDataFrame([], REQUEST_SCHEMA) if sent is None else sent.select(*REQUEST_COLUMNS)
+    job = EventTimeLane(lane, f"{run}/out", f"{run}/checkpoints/tune", delay_ms, RecordingTransport())
+    ends = end_of_input(spark, lane.topics[0])
+    ends.limit(0).write.parquet(f"{run}/ends")
+    source = replay_stream(spark, table_path(root, "envelopes")).union(replay_stream(spark, f"{run}/ends"))
+    job.start(source).awaitTermination()
+    # the archive has an end: close the windows that a live lane would keep open
+    ends.write.mode("append").parquet(f"{run}/ends")
+    job.start(source).awaitTermination()
+    job.late_records(read_envelopes(spark, root)).write.parquet(job.table("late"))
+    return job.sent(spark).select(*REQUEST_COLUMNS)
