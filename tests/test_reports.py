@@ -338,7 +338,7 @@ def test_side_outputs_and_backfills(spark, case):
     iv = {ln: x["interval_ms"] for ln, x in m.lanes.items()}
     same(backfill.replay_time_range(spark, root),
          [(ln, b, k, *v) for (ln, b, k), v in m.requests.items() if lo <= b * iv[ln] and (b + 1) * iv[ln] <= hi])
-    parts = backfill.rate_limited_lane_run(spark, root, max_records=3).collect()
+    parts = backfill.size_limited_requests(spark, root, max_records=3).collect()
     joined = defaultdict(list)
     for p in parts:
         assert 1 <= p.n_records <= 3

@@ -35,6 +35,17 @@ def replay_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(_stream_path(path))
 
 
+def capped_replay(envelopes: DataFrame, folder: str, max_records: int) -> DataFrame:
+    """Stream a table with at most ``max_records`` records in each micro-batch.
+
+    The records are written to ``folder`` once, in files of that size at most, and
+    the stream admits one file at a time.  On Kafka, ``maxOffsetsPerTrigger``
+    does the same.
+    """
+    envelopes.select(*ENVELOPE_COLUMNS).write.option("maxRecordsPerFile", int(max_records)).parquet(folder)
+    return replay_stream(envelopes.sparkSession, folder, max_files_per_trigger=1)
+
+
 def _stream_path(path: str) -> str:
     """The file stream source lists folders; a single file is given as a glob
     that matches only itself."""
@@ -50,13 +61,16 @@ def kafka_stream(
     starting_offsets: str | dict = "latest",
     max_offsets_per_trigger: int | None = None,
     extra_options: dict | None = None,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
     """Subscribe to ``topics`` on a Kafka cluster.
 
     By default a fresh start begins at the newest offsets and skips the
     backlog; a checkpoint then carries the positions across restarts.
     ``max_offsets_per_trigger`` caps a micro-batch, which splits a hot key's
-    backlog over several smaller requests.  Needs the Kafka connector on the
+    backlog over several smaller requests.  If the broker has already deleted
+    records that the lane has not read, the query fails; without
+    ``fail_on_data_loss`` it goes on after them.  Needs the Kafka connector on the
     classpath.
     """
     reader = (
@@ -65,7 +79,7 @@ def kafka_stream(
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", starting_offsets if isinstance(starting_offsets, str)
                 else kafka_offsets_json(starting_offsets))
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", str(fail_on_data_loss).lower())
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))

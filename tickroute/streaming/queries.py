@@ -17,7 +17,7 @@ from tickroute.lanes import PREDICT, TUNE, lane_by_name
 from tickroute.schema import ENVELOPE_COLUMNS, REJECT_SCHEMA, REQUEST_COLUMNS, REQUEST_SCHEMA
 from tickroute.sinks.http import RecordingTransport
 from tickroute.sources.arrivals import Arrivals
-from tickroute.sources.envelopes import replay_stream
+from tickroute.sources.envelopes import capped_replay, distinct_records, replay_stream, select_topics
 from tickroute.streaming.arrival_lane import ArrivalLane, drain
 from tickroute.streaming.event_time import EventTimeLane, end_of_input
 from tickroute.streaming.history import BarHistory
@@ -72,6 +72,20 @@ def live_arrival_lanes(spark: SparkSession, root: str) -> DataFrame:
     return sent.select("lane", F.col("batch_id").alias("arrival_batch"), "key", "url", "n_records", "body")
 
 
+def rate_limited_lane_run(spark: SparkSession, root: str, max_records: int = 10_000, lane: str = PREDICT) -> DataFrame:
+    """One lane with a cap on the records per micro-batch.
+
+    A backlog is taken in piece by piece, so a hot key gets several requests of
+    bounded size instead of one.  ``batch_id`` numbers the micro-batches.
+    """
+    config = lane_by_name(read_lanes(spark, root), lane)
+    run = new_run_dir(spark, "rate_limited")
+    job = ArrivalLane(config, f"{run}/out", f"{run}/checkpoints/{lane}", RecordingTransport())
+    backlog = distinct_records(select_topics(read_envelopes(spark, root), config.topics))
+    drain([job.start(capped_replay(backlog, f"{run}/backlog", max_records))])
+    return job.sent(spark)
+
+
 def latest_bar_history(spark: SparkSession, root: str) -> DataFrame:
     """The current version of every bar per lane, key and date, kept by a stream over the archive."""
     run = new_run_dir(spark, "bar_history")
