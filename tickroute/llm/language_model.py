@@ -48,6 +48,7 @@ END = b""  # the end of a text counts as a word without letters
 SPACE = 0x20  # closes each word, so spellings are prefix-free
 CODES = 1 << 8  # what is foretold of a word by the one before
 BEFORE = 1 << 11  # the words before are told apart by so many hashes
+TEXTS_AT_ONCE = 500
 
 
 @dataclass(frozen=True)
@@ -331,21 +332,22 @@ def score_texts(df: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
 
     words = written(known.select("kind", "word", "n", "total").mapInArrow(spell, "kind int, word binary, n long, total long, score double"), "words")
     top = words.orderBy(F.desc("n"), "word", "kind").limit(s.frequent).collect()
-    frequent = context.broadcast({(r.kind, bytes(r.word)): (r.total, math.log10(r.total + 1), r.score) for r in top})
+    by_kind: list[dict[bytes, tuple]] = [{} for _ in range(s.kinds)]
+    for r in top:
+        by_kind[r.kind][bytes(r.word)] = r.total, math.log10(r.total + 1), r.score
+    frequent = context.broadcast(by_kind)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind_of, table, following = gate.value, frequent.value, after.value
         row = TaskContext.get().partitionId() << 40
-        by_kind: list[dict] = [{} for _ in range(s.kinds)]
-        for (kind, word), value in table.items():
-            by_kind[kind][word] = value
-        for batch in batches:
+        # a text lists its rare words, so only a few texts are held at a time
+        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
             out = []
             for text in as_bytes(batch.column(2)):
                 tokens = [*text.lower().split(), END]
                 counts, hashed = Counter(tokens), hashes(tokens)
                 kind = kind_of(hashed)
-                here, rest = by_kind[kind], []
+                here, rest = table[kind], []
                 n_known, base, score = 0, 0.0, float(kind_of.prior[kind]) / math.log(10)
                 score += float(following[kind][succession(hashed)].sum(dtype=float))
                 for word, n in counts.items():
