@@ -66,7 +66,7 @@ def parse_settings(argv: list[str] | None = None) -> Settings:
     p.add_argument("--dry-run", action="store_true", help="record requests instead of posting them")
     p.add_argument("--max-offsets-per-trigger", type=int, help="cap records per micro-batch")
     p.add_argument("--trigger-seconds", type=float,
-                   help="run continuously with this trigger interval (default: process what is available)")
+                   help="trigger interval of both lanes (default: each lane's own)")
     a = p.parse_args(argv)
     topics = [t.strip() for t in a.topics.split(",") if t.strip()]
     if not topics:
