@@ -26,7 +26,7 @@ def test_history_has_the_newest_version_of_each_bar(spark, data_dir):
     for bar, rows in versions.items():
         r = max(rows, key=lambda r: (r["ms"], r["topic"].encode(), r["partition"], r["offset"]))
         want.append((*bar, r["qty"], *r["prices"], _ts(r["ms"]), len(rows)))
-    same(streaming.latest_bar_history(spark, root), want)
+    same(streaming.latest_bar_history(spark, "file://" + os.path.abspath(root)), want)
 
 
 def test_order_repeats_and_restarts_do_not_change_the_history(spark):

@@ -9,7 +9,6 @@ replays push it down as an ``IN`` filter and Kafka subscribes only to it.
 from __future__ import annotations
 
 import json
-import os
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +31,7 @@ def replay_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(_stream_path(path))
+    return reader.parquet(_stream_path(spark, path))
 
 
 def capped_replay(envelopes: DataFrame, folder: str, max_records: int) -> DataFrame:
@@ -46,10 +45,13 @@ def capped_replay(envelopes: DataFrame, folder: str, max_records: int) -> DataFr
     return replay_stream(envelopes.sparkSession, folder, max_files_per_trigger=1)
 
 
-def _stream_path(path: str) -> str:
+def _stream_path(spark: SparkSession, path: str) -> str:
     """The file stream source lists folders; a single file is given as a glob
-    that matches only itself."""
-    if "://" not in path and os.path.isfile(path):
+    that matches only itself.  Spark's own file system is asked, so that the path
+    may lie in any store."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(at) and files.getFileStatus(at).isFile():
         return path[:-1] + "[" + path[-1] + "]"
     return path
 
