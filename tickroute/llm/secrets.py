@@ -10,7 +10,7 @@ in every document.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from re import _constants as part
 from re import _parser
@@ -39,6 +39,7 @@ RULES = (
     Rule("github", r"ghp_[A-Za-z0-9]{36,}"),
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
 )
+BLOCK = 1024  # code points
 SPANS = "array<struct<start:bigint,rank:int,kind:string,end:bigint>>"
 
 
@@ -87,6 +88,21 @@ def candidates(df: DataFrame, id_col: str, text_col: str, queries: dict[str, set
     return found.select("id", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out a single time."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running sums, or the like, of an array: each step joins values twice as far apart."""
+    strides = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+
+    def step(done: Column, stride: Column) -> Column:
+        return F.transform(done, lambda x, i: F.when(i >= stride, combine(x, F.get(done, i - stride))).otherwise(x))
+
+    return F.aggregate(strides, values, step)
+
+
 def spans_of(text: Column, rule: Rule, rank: int) -> Column:
     """Where the rule's pattern matches, as sorted structs; positions are code points.
 
@@ -94,25 +110,20 @@ def spans_of(text: Column, rule: Rule, rank: int) -> Column:
     """
     pattern = F.lit(rule.pattern)
     cut = F.struct(
-        F.regexp_extract_all(text, pattern, F.lit(0)).alias("matches"),
-        F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("groups"),
-        F.split(text, rule.pattern, -1).alias("between"),
+        F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("sizes"),
+        F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("groups"),
+        F.transform(F.split(text, rule.pattern, -1), F.length).alias("between"),
     )
 
-    def place(cut: Column) -> Column:
-        steps = F.arrays_zip(cut["matches"], cut["groups"], F.slice(cut["between"], F.lit(1), F.size(cut["matches"])))
-        start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
-
-        def step(done: Column, x: Column) -> Column:
-            begin = done["at"] + F.length(x["2"])
-            end = begin + F.length(x["matches"])
-            span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-            spans = F.when(F.length(x["groups"]) >= rule.least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-            return F.struct(end.alias("at"), spans.alias("spans"))
+    def places(cut: Column) -> Column:
+        steps = F.zip_with(cut["sizes"], F.slice(cut["between"], F.lit(1), F.size(cut["sizes"])), lambda n, gap: (n + gap).cast("long"))
+        ends = once(steps, lambda steps: running(steps, lambda a, b: a + b))
+        long_enough = F.filter(F.arrays_zip(ends.alias("end"), cut["sizes"], cut["groups"]), lambda x: x["groups"] >= rule.least)
+        return F.transform(long_enough, lambda x: F.struct(
+            (x["end"] - x["sizes"]).alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), x["end"].alias("end")
+        ))
 
-        return F.aggregate(steps, start, step, lambda done: done["spans"])
-
-    return F.when(text.rlike(rule.pattern), F.transform(F.array(cut), place)[0]).otherwise(F.array().cast(SPANS))
+    return F.when(text.rlike(rule.pattern), once(cut, places)).otherwise(F.array().cast(SPANS))
 
 
 def find_secrets(
@@ -144,15 +155,31 @@ def find_secrets(
 
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """``text`` with every span replaced by ``mark``; overlapping spans are one."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+    """``text`` with every span replaced by ``mark``; overlapping spans are one.
+
+    The text is cut into blocks first, as looking up a place in a long string
+    means walking there from its start.
+    """
+    cut = F.struct(
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)).alias("blocks"),
+        F.transform(spans, lambda s: s["start"]).alias("starts"),
+        once(F.transform(spans, lambda s: s["end"]), lambda ends: running(ends, F.greatest)).alias("ends"),
+    )
+
+    def part(blocks: Column, begin: Column, end: Column) -> Column:
+        first = F.floor(begin / BLOCK).cast("int")
+        near = F.array_join(F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1), "")
+        return F.substring(near, (begin - first * BLOCK + 1).cast("int"), (end - begin).cast("int"))
+
+    def pieces(cut: Column) -> Column:
+        def before(start: Column, i: Column) -> Column:
+            done = F.when(i > 0, F.get(cut["ends"], i - 1)).otherwise(F.lit(0))
+            return F.when(start >= done, F.concat(part(cut["blocks"], done, start), F.lit(mark))).otherwise("")
 
-    def step(done: Column, s: Column) -> Column:
-        fresh = F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int")), F.lit(mark))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(s["start"] >= done["at"], fresh).otherwise(done["out"]).alias("out"))
+        rest = part(cut["blocks"], F.element_at(cut["ends"], -1), F.size(cut["blocks"]).cast("long") * BLOCK)
+        return F.concat(F.array_join(F.transform(cut["starts"], before), ""), rest)
 
-    rest = F.aggregate(spans, start, step, lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    return F.when(F.size(spans) > 0, once(cut, pieces)).otherwise(text)
 
 
 def listed(spans: Column) -> Column:
