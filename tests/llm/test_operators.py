@@ -84,6 +84,13 @@ def test_token_counts_answer_every_limit(docs, empty, tokenizer):
     assert token_counts.with_suffix_sums(token_counts.length_histogram(empty, tokenizer)).count() == 0
 
 
+def test_token_counts_have_a_row_for_each_usual_limit(spark):
+    histogram = spark.createDataFrame([(3, 2), (8, 1), (20, 1)], "tokens long, n_docs long")
+    got = token_counts.with_suffix_sums(token_counts.with_limits(histogram, [8, 10])).orderBy("tokens").collect()
+    assert [(r.tokens, r.n_docs, r.truncated_total, r.share_up_to) for r in got] == [(3, 2, 12, 0.5), (8, 1, 22, 0.75), (10, 0, 24, 0.75), (20, 1, 34, 1.0)]
+    assert token_counts.with_limits(histogram.limit(0), [8]).count() == 0
+
+
 def test_leaks_equal_a_plain_search(spark, docs, empty):
     items = [("a", " ".join(SHARED.split()[5:25])), ("b", "ONE!"), ("c", None), (None, SHARED), ("a", "kira"), ("d", prose(15))]
     table = spark.createDataFrame(items, "item_id string, text string")
@@ -195,6 +202,9 @@ def test_toxicity_on_held_out_texts(spark):
     right = [(r.score >= 0.5) == bool(r.doc_id % 2) for r in scored if 300 <= r.doc_id < 400]
     assert np.mean(right) > 0.95 and len(scored) == 401
     assert toxicity.score_toxicity(table.limit(0), table, labels.limit(0)).count() == 0
+    clashing = table.toDF("doc_id", "body", "text")
+    again = toxicity.score_toxicity(clashing, clashing.where("doc_id < 300"), labels, text_col="body", settings=settings, keep=["doc_id"])
+    assert {r.doc_id: r.score for r in again.collect()} == {r.doc_id: r.score for r in scored}
 
 
 def test_language_model_base_and_gain(spark):

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from tickroute.catalog import read_table
 from tickroute.llm.batches import as_bytes, column
 from tickroute.llm.encoding import ID_BYTES, encoder
+from tickroute.llm.storage import written
 
 # lengths per range; a task holds one range and the summary has a row per range
 RANGE = 4096
+CONTEXT_LIMITS = tuple(1 << n for n in range(9, 21))
 
 
 def length_histogram(df: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
@@ -46,7 +48,9 @@ def with_suffix_sums(histogram: DataFrame) -> DataFrame:
 
     docs_from and tokens_from are the documents of at least that length and
     their tokens; truncated_total is the tokens left when every document is
-    cut at that length; total_docs and total_tokens are the whole corpus.
+    cut at that length; share_up_to is the share of documents of at most that
+    length, so a quantile is the first length whose share reaches it;
+    total_docs and total_tokens are the whole corpus.
     """
     h = histogram.withColumn("range", F.floor(F.col("tokens") / RANGE)).withColumn("mass", F.col("tokens") * F.col("n_docs"))
     longer = Window.orderBy(F.col("range").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -76,6 +80,7 @@ def with_suffix_sums(histogram: DataFrame) -> DataFrame:
         "docs_from",
         "tokens_from",
         (F.col("total_tokens") - F.col("tokens_from") + F.col("tokens") * F.col("docs_from")).alias("truncated_total"),
+        (1 - (F.col("docs_from") - F.col("n_docs")) / F.col("total_docs")).alias("share_up_to"),
         "total_docs",
         "total_tokens",
     )
@@ -98,7 +103,21 @@ def length_quantiles(sums: DataFrame, shares: Sequence[float]) -> DataFrame:
     return sums.join(F.broadcast(asked), reached).groupBy("share").agg(F.min("tokens").alias("tokens"))
 
 
+def with_limits(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
+    """The histogram with a row for each of ``limits``, of no documents where none has that length.
+
+    An empty histogram stays empty.
+    """
+    asked = histogram.groupBy().agg(F.count("*").alias("n")).where("n > 0")
+    rows = asked.select(F.explode(F.array(*(F.lit(x).cast("long") for x in limits))).alias("tokens"), F.lit(0).cast("long").alias("n_docs"))
+    return histogram.unionByName(rows).groupBy("tokens").agg(F.sum("n_docs").alias("n_docs"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The length histogram of all documents with its suffix sums, one row per length."""
+    """The length histogram of all documents with its suffix sums and quantile shares.
+
+    One row per length that occurs and per usual context limit.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return with_suffix_sums(length_histogram(read_table(spark, data_dir, "documents"), tokenizer))
+    histogram = written(length_histogram(read_table(spark, data_dir, "documents"), tokenizer), "token_lengths")
+    return with_suffix_sums(with_limits(histogram, CONTEXT_LIMITS))

@@ -165,7 +165,7 @@ class Scorer(dict):
         return float(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
 
-def labelled_sample(texts: DataFrame, labels: DataFrame, id_col: str, label_col: str, s: Settings) -> tuple[list, float]:
+def labelled_sample(texts: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, s: Settings) -> tuple[list, float]:
     """(text, label) of at most ``s.sample`` texts of each class, chosen by a hash of the id, and the toxic share of all labels.
 
     Only the chosen ids, whose number is bounded, are broadcast to find their texts.
@@ -173,7 +173,7 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, id_col: str, label_col:
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(column(id_col).alias("id")).agg(F.max(label_col).alias("label"))
     parts = [known.where(F.col("label") == c).orderBy(F.xxhash64("id"), "id").limit(s.sample) for c in (0, 1)]
     chosen = F.broadcast(parts[0].union(parts[1]))
-    found = texts.select(column(id_col).alias("id"), column("text").alias("text")).join(chosen, "id")
+    found = texts.select(column(id_col).alias("id"), column(text_col).alias("text")).join(chosen, "id")
     sample = found.orderBy(F.xxhash64("id"), "id", "text").select("text", "label").collect()
     return sample, known.agg(F.avg("label")).first()[0] or 0.0
 
@@ -197,7 +197,7 @@ def score_toxicity(
     text without weight.  Repeated rows are each scored.  Without labels of
     both classes every score is near the one class there is, or near 0.
     """
-    sample, share = labelled_sample(labelled.withColumnRenamed(text_col, "text"), labels, id_col, label_col, settings)
+    sample, share = labelled_sample(labelled, labels, id_col, text_col, label_col, settings)
     toxic = np.array([r.label for r in sample], bool)
     model = train([(r.text or "").encode() for r in sample], toxic, settings, share)
     sent = df.sparkSession.sparkContext.broadcast(model)
