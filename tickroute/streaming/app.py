@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tickroute.functions.timebucket import HOUR_MS, MINUTE_MS
 from tickroute.lanes import Lane, standard_lanes
 from tickroute.sinks.http import HttpTransport, RecordingTransport
 from tickroute.sources.envelopes import kafka_stream, replay_stream
@@ -90,7 +91,8 @@ def run(spark: SparkSession, s: Settings) -> str:
     out_dir = s.out_dir or f"{run_dir}/out"
     checkpoints = s.checkpoint_root or f"{run_dir}/checkpoints"
     transport = RecordingTransport() if s.dry_run else HttpTransport()
-    jobs = lane_jobs(list(s.lanes), out_dir, checkpoints, s.on_malformed, transport)
+    staging_ms = HOUR_MS if s.replay else MINUTE_MS
+    jobs = lane_jobs(list(s.lanes), out_dir, checkpoints, s.on_malformed, transport, staging_ms=staging_ms)
     if s.replay:
         sources = {lane.name: replay_stream(spark, s.replay) for lane in s.lanes}
     else:

@@ -138,8 +138,9 @@ def outcome_counts_per_minute_stream(spark: SparkSession, root: str) -> DataFram
 
 def restart_after_stop(spark: SparkSession, root: str, files_per_batch: int = 4,
                        fail_at_epoch: int = 2) -> DataFrame:
-    """Both lanes replayed from the archive, stopped by a failed micro-batch and
-    restarted on their checkpoints; the requests delivered over both runs."""
+    """Both lanes replayed from the archive, stopped by a micro-batch that fails between
+    writing its requests and posting them, and restarted on their checkpoints; the
+    requests delivered over both runs."""
     from tickroute.streaming.archive import ARCHIVE_SCHEMA, land
 
     lanes = read_lanes(spark, root)
@@ -150,7 +151,7 @@ def restart_after_stop(spark: SparkSession, root: str, files_per_batch: int = 4,
               transport=RecordingTransport(), max_files_per_trigger=files_per_batch,
               schema=ARCHIVE_SCHEMA)
     try:
-        replay_lanes(spark, f"{run}/archive", lanes, fail_at_epoch=fail_at_epoch, **kw)
+        replay_lanes(spark, f"{run}/archive", lanes, fail_at_epoch=fail_at_epoch, fail_after="audit", **kw)
     except Exception as e:  # the drill stops the lanes part way; the restart below resumes them
         if "failure drill" not in str(e):
             raise

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -43,3 +44,8 @@ def read_written(spark: SparkSession, path: str, schema: StructType | None = Non
         if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
+
+
+def read_folders(spark: SparkSession, path: str, folders: Iterable[str]) -> DataFrame:
+    """Some partition folders of a job's own table, without listing the others."""
+    return spark.read.option("basePath", path).parquet(*(f"{path}/{folder}" for folder in folders))
