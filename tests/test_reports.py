@@ -105,6 +105,13 @@ def test_record_stages(spark, case):
          [(r["lane"], r["topic"], r["partition"], r["offset"], r["outcome"]) for r in recs])
 
 
+def test_copies_are_removed_before_lines_are_split(spark, case):
+    root, _ = case
+    plan = stages.split_lines(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    removal = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert len(removal) == 1 and "tokens" not in removal[0]
+
+
 def test_parsed_bars_and_renderings(spark, case):
     root, m = case
     same(stages.parse_predict_bars(spark, root),
