@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickroute.lanes import PREDICT, TUNE, Lane
-from tickroute.operators.records import typed_bars, validate, with_bar_json, with_batch
+from tickroute.operators.records import outcomes_with_bars, typed_bars, validate, with_bar_json, with_batch
 from tickroute.operators.requests import group_requests
 from tickroute.schema import ENVELOPE_SCHEMA
 
@@ -135,3 +135,13 @@ def test_no_timestamp_falls_in_batch_minus_one(spark):
 def test_price_text_is_java_double_text(spark, x):
     df = spark.createDataFrame([(x,)], "d double")
     assert df.select(F.col("d").cast("string")).first()[0] == bf.java_double_text(x)
+
+
+def test_held_outcomes_carry_the_value_of_malformed_records_only(spark):
+    rows = [(b"1", b"d 1 2 3 4", "series1", 0, 0, T0, 1), (b"x", b"d 1 2 3 4", "series1", 0, 1, T0, 1),
+            (b"1", b"", "series1", 0, 2, T0, 1)]
+    held = outcomes_with_bars(spark.createDataFrame(rows, ENVELOPE_SCHEMA), [P])
+    assert not {"tokens", "line", "value_text"} & set(held.columns)
+    got = {r.offset: (r.outcome, r.bar_json, r.key_bytes, r.value) for r in held.collect()}
+    bar = '{"date":"d","open":1.0,"high":2.0,"low":3.0,"close":4.0}'
+    assert got == {0: ("ok", bar, None, None), 1: ("bad_key", None, b"x", b"d 1 2 3 4"), 2: ("dropped", None, None, None)}
